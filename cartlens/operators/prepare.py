@@ -54,23 +54,32 @@ def derive_pay_amount(log: DataFrame) -> DataFrame:
     return log.select("behavior", "price", "quantity", pay_amount().alias("pay_amount"))
 
 
-def with_derived(log: DataFrame, flexible: bool = False) -> DataFrame:
-    """The eight log columns plus event_ts, event_date, event_hour, pay_amount."""
+def with_derived(log: DataFrame, flexible: bool = False, keep: tuple = ()) -> DataFrame:
+    """The eight log columns plus event_ts, event_date, event_hour, pay_amount.
+
+    Columns named in ``keep`` are carried in front of them. The timestamp is
+    parsed once into a column and the date and hour are read from it, so the
+    parse is not repeated per derived column.
+    """
     if flexible:
-        ts, day, hour = (
-            tp.flexible_timestamp("event_time"),
-            tp.flexible_date("event_time"),
-            tp.flexible_hour("event_time"),
+        parsed = log.select(
+            *keep, *LOG_COLUMNS,
+            tp.flexible_timestamp("event_time").alias("event_ts"),
+            tp.flexible_date("event_time").alias("_day"),
+            tp.flexible_hour("event_time").alias("_hour"),
         )
+        day, hour = F.col("_day"), F.col("_hour")
     else:
-        ts, day, hour = (
-            tp.strict_timestamp("event_time"),
-            tp.strict_date("event_time"),
-            tp.strict_hour("event_time"),
+        parsed = log.select(
+            *keep, *LOG_COLUMNS, tp.strict_timestamp("event_time").alias("event_ts")
         )
-    return log.select(
+        ok = F.col("event_ts").isNotNull()
+        day = F.when(ok, F.to_date(F.substring("event_time", 1, 10)))
+        hour = F.when(ok, F.substring("event_time", 12, 2).cast("int"))
+    return parsed.select(
+        *keep,
         *LOG_COLUMNS,
-        ts.alias("event_ts"),
+        "event_ts",
         day.alias("event_date"),
         hour.alias("event_hour"),
         pay_amount().alias("pay_amount"),

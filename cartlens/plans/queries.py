@@ -190,3 +190,95 @@ def approx_uv_province(spark, data_dir):
 
 def approx_heavy_items(spark, data_dir, share: float = 0.01):
     return approx.approx_heavy_items(_clean(spark, data_dir), share)
+
+
+# Landed files, storage and publishing -------------------------------------
+
+def _landed(spark, data_dir):
+    from cartlens.sources.tables import read_landing_files, read_log_lines
+
+    return read_log_lines(spark, data_dir), read_landing_files(spark, data_dir)
+
+
+def scan_csv_fixed(spark, data_dir):
+    from cartlens.sources.landed import scan_csv_fixed as scan
+    from cartlens.sources.tables import read_log_lines
+
+    return scan(read_log_lines(spark, data_dir))
+
+
+def scan_csv_by_header(spark, data_dir):
+    from cartlens.sources.landed import scan_csv_by_header as scan
+    from cartlens.sources.tables import read_log_lines
+
+    return scan(read_log_lines(spark, data_dir))
+
+
+def reconcile_deliveries(spark, data_dir):
+    from cartlens.sources.manifest import reconcile_deliveries as reconcile
+
+    lines, manifest = _landed(spark, data_dir)
+    return reconcile(manifest, lines)
+
+
+def ingest_landed_csv(spark, data_dir, root: str | None = None):
+    """Ingest every delivered file into a fresh table under the shared folder."""
+    from cartlens.plans.ingest import ingest_landed_csv as ingest
+    from cartlens.runtime import work_dir
+
+    lines, manifest = _landed(spark, data_dir)
+    return ingest(spark, lines, manifest, root or work_dir(spark, "ingest_landed_csv"))
+
+
+def quarantine_rejected_lines(spark, data_dir, root: str | None = None):
+    from cartlens.plans.ingest import IngestPaths, read_quarantine
+    from cartlens.plans.ingest import ingest_landed_csv as ingest
+    from cartlens.runtime import work_dir
+
+    root = root or work_dir(spark, "quarantine_rejected_lines")
+    lines, manifest = _landed(spark, data_dir)
+    ingest(spark, lines, manifest, root)
+    return read_quarantine(spark, IngestPaths(root))
+
+
+def store_clean_log(spark, data_dir, path: str | None = None):
+    from cartlens.plans.storage import store_clean_log as store
+    from cartlens.runtime import work_dir
+
+    return store(spark, _clean(spark, data_dir), path or work_dir(spark, "store_clean_log"))
+
+
+def report_bundle(spark, data_dir, top_n: int = 10):
+    from cartlens.plans.bundle import report_bundle as bundle
+
+    return bundle(_clean(spark, data_dir), top_n)
+
+
+def publish_reports(spark, data_dir, output: str | None = None, **options):
+    from cartlens.plans.publish import publish_reports as publish
+    from cartlens.runtime import work_dir
+
+    return publish(spark, _clean(spark, data_dir), output or work_dir(spark, "publish_reports"), **options)
+
+
+def reports_from_landed_csv(spark, data_dir, root: str | None = None):
+    """Ingest the landed files, then build and publish the bundle from them."""
+    from cartlens.plans.bundle import bundle_summary, build_reports
+    from cartlens.plans.ingest import ingest_landed_csv as ingest
+    from cartlens.plans.publish import publish_files
+    from cartlens.runtime import work_dir
+
+    root = root or work_dir(spark, "reports_from_landed_csv")
+    lines, manifest = _landed(spark, data_dir)
+    accepted = ingest(spark, lines, manifest, f"{root}/ingest")
+    reports = build_reports(accepted)
+    publish_files(reports, f"{root}/reports")
+    return bundle_summary(reports)
+
+
+def localized_reports(spark, data_dir, root: str | None = None):
+    from cartlens.plans.publish import localized_reports as localized
+    from cartlens.runtime import work_dir
+
+    root = root or work_dir(spark, "localized_reports")
+    return localized(spark, _clean(spark, data_dir), f"{root}/tables", f"{root}/charts")
