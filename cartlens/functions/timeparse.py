@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartlens.schema import EVENT_TIME_PATTERN
 
 # Exactly yyyy-MM-dd HH:mm:ss, nothing before or after.
 STRICT_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
@@ -29,14 +28,37 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strict_timestamp(text) -> Column:
-    """Timestamp of text in exactly the declared layout, else NULL."""
+def strict_layout(text) -> Column:
+    """True when text is laid out exactly as yyyy-MM-dd HH:mm:ss.
+
+    Equivalent to matching STRICT_LAYOUT, but built from length, character and
+    position checks, which are several times cheaper than a regular expression
+    on every row of the log.
+    """
     t = _col(text)
-    return F.when(
-        t.rlike(STRICT_LAYOUT), F.try_to_timestamp(t, F.lit(EVENT_TIME_PATTERN))
+    return (
+        (F.length(t) == 19)
+        & (F.translate(t, "0123456789", "") == "-- ::")
+        & (F.substring(t, 5, 1) == "-")
+        & (F.substring(t, 8, 1) == "-")
+        & (F.substring(t, 11, 1) == " ")
+        & (F.substring(t, 14, 1) == ":")
+        & (F.substring(t, 17, 1) == ":")
     )
 
 
+def strict_timestamp(text) -> Column:
+    """Timestamp of text in exactly the declared layout naming a real date and
+    time, else NULL.
+
+    Once the layout is exact, Spark's string-to-timestamp cast parses the same
+    fields as the ``yyyy-MM-dd HH:mm:ss`` pattern and rejects impossible dates,
+    hour 24 and second 60, at a fraction of the pattern parser's cost.
+    """
+    t = _col(text)
+    return F.when(strict_layout(t), t.try_cast("timestamp"))
+
+
 def strict_date(text) -> Column:
     """Calendar day written in strictly valid text, else NULL."""
     t = _col(text)

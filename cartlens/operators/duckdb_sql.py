@@ -310,3 +310,28 @@ SELECT column_name, CAST(count(*) AS BIGINT) AS total_rows,
        CAST(count(DISTINCT CASE WHEN NOT missing THEN value END) AS BIGINT) AS distinct_values
 FROM cells GROUP BY pos, column_name ORDER BY pos
 """
+
+HOURLY_WINDOWS_SQL = CLEAN_CTE + f"""
+SELECT CAST(date_trunc('hour', event_ts) AS TIMESTAMP) AS window_start,
+       CAST(date_trunc('hour', event_ts) + INTERVAL 1 HOUR AS TIMESTAMP) AS window_end,
+       {_EVENTS} AS events, {_PV} AS pv, {_ORDERS} AS orders, {_GMV} AS gmv
+FROM clean GROUP BY date_trunc('hour', event_ts) ORDER BY window_start
+"""
+
+RECONCILE_DELIVERIES_SQL = """
+WITH manifest AS (
+  SELECT file_name, CAST(count(*) AS BIGINT) AS deliveries, min(landed_at) AS first_landed_at,
+         arg_min(declared_rows, batch_id) AS declared_rows
+  FROM landing_files GROUP BY file_name
+), actual AS (
+  SELECT file_name, CAST(count_if(line_no <> 1) AS BIGINT) AS actual_rows
+  FROM log_lines GROUP BY file_name
+)
+SELECT m.file_name, deliveries, first_landed_at, declared_rows, actual_rows,
+       CASE WHEN actual_rows IS NULL THEN 'missing'
+            WHEN declared_rows IS NULL THEN 'unknown'
+            WHEN declared_rows <> actual_rows THEN 'mismatch'
+            ELSE 'ok' END AS status
+FROM manifest m LEFT JOIN actual a ON a.file_name = m.file_name
+ORDER BY m.file_name
+"""

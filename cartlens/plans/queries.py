@@ -282,3 +282,58 @@ def localized_reports(spark, data_dir, root: str | None = None):
 
     root = root or work_dir(spark, "localized_reports")
     return localized(spark, _clean(spark, data_dir), f"{root}/tables", f"{root}/charts")
+
+
+def sink_parquet(spark, data_dir, output: str | None = None):
+    from cartlens.plans import sink_jobs
+    from cartlens.runtime import work_dir
+
+    return sink_jobs.sink_parquet(spark, _clean(spark, data_dir), output or work_dir(spark, "sink_parquet"))
+
+
+def sink_csv(spark, data_dir, output: str | None = None):
+    from cartlens.plans import sink_jobs
+    from cartlens.runtime import work_dir
+
+    return sink_jobs.sink_csv(spark, _clean(spark, data_dir), output or work_dir(spark, "sink_csv"))
+
+
+def register_views(spark, data_dir):
+    from cartlens.plans import sink_jobs
+
+    return sink_jobs.register_views(spark, _clean(spark, data_dir))
+
+
+def sink_catalog(spark, data_dir, output: str | None = None):
+    from cartlens.plans import sink_jobs
+    from cartlens.runtime import work_dir
+
+    return sink_jobs.sink_catalog(spark, _clean(spark, data_dir), output or work_dir(spark, "sink_catalog"))
+
+
+def sink_jdbc(spark, data_dir, url: str | None = None, properties: dict | None = None):
+    """Copy the reports over JDBC; by default into an in-process Derby database."""
+    import uuid
+
+    from cartlens.plans import sink_jobs
+
+    if url is None:
+        url = f"jdbc:derby:memory:cartlens_{uuid.uuid4().hex};create=true"
+        properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    return sink_jobs.sink_jdbc(spark, _clean(spark, data_dir), url, properties or {})
+
+
+def sink_csv_localized(spark, data_dir, root: str | None = None):
+    from cartlens.plans import sink_jobs
+    from cartlens.runtime import work_dir
+
+    root = root or work_dir(spark, "sink_csv_localized")
+    return sink_jobs.sink_csv_localized(spark, _clean(spark, data_dir), f"{root}/tables", f"{root}/charts")
+
+
+def buy_propensity_model(spark, data_dir):
+    from cartlens.operators.propensity import buy_propensity_model as model
+    from cartlens.runtime import shared_dir
+
+    shared_dir(spark)
+    return model(_clean(spark, data_dir))
