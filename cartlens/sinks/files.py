@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Quotes are doubled inside quoted fields, and text keeps its leading and
+# trailing spaces (Spark's CSV writer trims them by default).
+CSV_WRITE_OPTIONS = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def plain_number(c: Column, dtype: T.DataType) -> Column:
     """Text of a number in plain decimal notation (no exponent, no trailing zeros)."""
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
@@ -42,8 +51,7 @@ def write_csv(report: DataFrame, path: str) -> None:
         .coalesce(1)
         .write.mode("overwrite")
         .option("header", True)
-        .option("escape", '"')
-        .option("emptyValue", "")
+        .options(**CSV_WRITE_OPTIONS)
         .csv(path)
     )
 
@@ -72,8 +80,7 @@ def write_named_csv(report: DataFrame, folder: str, file_name: str, bom: bool =
         data.coalesce(1)
         .write.mode("errorifexists")
         .option("header", True)
-        .option("escape", '"')
-        .option("emptyValue", "")
+        .options(**CSV_WRITE_OPTIONS)
         .csv(scratch)
     )
     jvm, conf = _hadoop(spark)
@@ -83,6 +90,12 @@ def write_named_csv(report: DataFrame, folder: str, file_name: str, bom: bool =
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {scratch}, found {len(parts)}")
     target = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_name}")
-    jvm.org.apache.hadoop.fs.FileUtil.copy(fs, parts[0], target.getFileSystem(conf), target, False, True, conf)
+    target_fs = target.getFileSystem(conf)
+    # The export folder must hold exactly the named files, so no checksum side files.
+    target_fs.setWriteChecksum(False)
+    try:
+        jvm.org.apache.hadoop.fs.FileUtil.copy(fs, parts[0], target_fs, target, False, True, conf)
+    finally:
+        target_fs.setWriteChecksum(True)
     fs.delete(src_dir, True)
     return target.toString()
