@@ -239,11 +239,20 @@ def reports_grouping_sets(clean: DataFrame) -> DataFrame:
     cols = ["event_date", "category", "province", "event_hour",
             "events", "pv", "uv", "orders", "sales_volume", "gmv"]
     grouped = agg.select(grain.alias("grain"), *cols)
-    # GROUPING SETS yields no () row on empty input; supply the zero row then.
+    # GROUPING SETS yields no () row on empty input. Add a zero overall row and
+    # fold it into the real one: every group then has one or two rows, so the
+    # fold is a small aggregate over result rows and never rescans the log.
     spark = clean.sparkSession
-    empty_overall = spark.createDataFrame(
+    zero = spark.createDataFrame(
         [("overall", None, None, None, None, 0, 0, 0, 0, None, None)],
         "grain string, event_date date, category string, province string, event_hour int, "
         "events bigint, pv bigint, uv bigint, orders bigint, sales_volume bigint, gmv double",
-    ).join(grouped.where(F.col("grain") == "overall").select("grain"), "grain", "left_anti")
-    return grouped.unionByName(empty_overall)
+    )
+    keys = ["grain", *_GRAIN_KEYS]
+    measures = ["events", "pv", "uv", "orders", "sales_volume", "gmv"]
+    return (
+        grouped.unionByName(zero)
+        .groupBy(*keys)
+        .agg(*[F.sum(m).alias(m) for m in measures])
+        .select(*keys, *measures)
+    )
