@@ -335,3 +335,42 @@ SELECT m.file_name, deliveries, first_landed_at, declared_rows, actual_rows,
 FROM manifest m LEFT JOIN actual a ON a.file_name = m.file_name
 ORDER BY m.file_name
 """
+
+# Lenient time layouts: year first, dashes or slashes, optional T or space time,
+# optional seconds and fraction, unpadded month, day and hour.
+_FLEX_RE = r"^(\d{4})[-/](\d{1,2})[-/](\d{1,2})(?:[ T](\d{1,2}):(\d{2})(?::(\d{2})(\.\d+)?)?)?$"
+
+_FLEX_CTE = f"""
+WITH parts AS (
+  SELECT *,
+         regexp_full_match(trim(event_time), '{_FLEX_RE}') AS ok,
+         regexp_extract(trim(event_time), '{_FLEX_RE}', ['y', 'mo', 'd', 'h', 'mi', 's', 'f']) AS g
+  FROM behavior_log
+), flex AS (
+  SELECT *,
+         CASE WHEN ok
+               AND CAST(coalesce(nullif(g.h, ''), '0') AS INTEGER) < 24
+               AND CAST(coalesce(nullif(g.mi, ''), '0') AS INTEGER) < 60
+               AND CAST(coalesce(nullif(g.s, ''), '0') AS INTEGER) < 60
+              THEN try(make_timestamp(
+                     CAST(g.y AS BIGINT), CAST(g.mo AS BIGINT), CAST(g.d AS BIGINT),
+                     CAST(coalesce(nullif(g.h, ''), '0') AS BIGINT),
+                     CAST(coalesce(nullif(g.mi, ''), '0') AS BIGINT),
+                     CAST(CAST(coalesce(nullif(g.s, ''), '0') || coalesce(substr(g.f, 1, 7), '')
+                          AS DECIMAL(16,6)) AS DOUBLE)))
+         END AS flex_ts
+  FROM parts
+)
+"""
+
+PARSE_TIME_FLEXIBLE_SQL = _FLEX_CTE + "SELECT event_time, flex_ts AS event_ts FROM flex"
+
+ENRICH_LOG_SQL = _FLEX_CTE + """
+SELECT event_time, user_id, item_id, category, behavior, province, price, quantity,
+       flex_ts AS event_ts, CAST(flex_ts AS DATE) AS event_date,
+       CAST(hour(flex_ts) AS INTEGER) AS event_hour,
+       CASE WHEN behavior = 'buy'
+            THEN CASE WHEN isnan(price) THEN NULL ELSE price * quantity END
+            ELSE 0.0 END AS pay_amount
+FROM flex
+"""

@@ -2,9 +2,11 @@
 
 The cleaned log is reduced to the columns the reports read and persisted for
 the duration of the build, so the source is scanned and parsed once. Each
-report is then checkpointed to the shared checkpoint folder: every later
-reader (preview, files, catalog, database) sees the same rows, ties at the
-top-N cut included, and lineage back to the log is cut.
+report is then written once, as a single ordered Parquet file, to a fresh
+folder under the shared checkpoint folder and read back: every later reader
+(preview, files, catalog, database) sees the same rows in the same order, ties
+at the top-N cut included, lineage back to the log is cut, and a lost executor
+cannot change a report that was already built.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.operators import reports as R
-from cartlens.runtime import shared_dir
+from cartlens.runtime import shared_dir, work_dir
 from cartlens.schema import DEFAULT_TOP_N, STANDARD_REPORTS
 
 # Columns the standard reports read from the cleaned log.
@@ -67,13 +69,25 @@ def build_reports(
 ) -> dict[str, DataFrame]:
     """Build and checkpoint the named reports (default: the six standard ones)."""
     R.check_top_n(top_n)
-    shared_dir(clean.sparkSession)
+    spark = clean.sparkSession
+    shared_dir(spark)
     builders = _builders(top_n, zero_rate)
     builders.update(extra or {})
     wanted = names or STANDARD_REPORTS
     cols = [c for c in REPORT_INPUT_COLUMNS if c in clean.columns]
+    folder = work_dir(spark, "reports")
     with persisted(clean.select(*cols)) as slim:
-        return {name: builders[name](slim).checkpoint(eager=True) for name in wanted}
+        return {name: materialize(builders[name](slim), f"{folder}/{name}") for name in wanted}
+
+
+def materialize(report: DataFrame, path: str) -> DataFrame:
+    """Write a (small, ordered) report once as one Parquet file and read it back.
+
+    Coalescing to one partition keeps the sorted order; the read-back has the
+    same rows in the same order for every consumer.
+    """
+    report.coalesce(1).write.mode("errorifexists").parquet(path)
+    return report.sparkSession.read.parquet(path)
 
 
 def gmv_total(df: DataFrame):

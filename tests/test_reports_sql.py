@@ -9,6 +9,8 @@ from tests.sqlcheck import assert_same, duck_rows
 # (query, its SQL, whether its row order is fully defined)
 CASES = [
     ("parse_time_strict", S.PARSE_TIME_STRICT_SQL, False),
+    ("parse_time_flexible", S.PARSE_TIME_FLEXIBLE_SQL, False),
+    ("enrich_log", S.ENRICH_LOG_SQL, False),
     ("derive_date", S.DERIVE_DATE_SQL, False),
     ("derive_hour", S.DERIVE_HOUR_SQL, False),
     ("derive_pay_amount", S.DERIVE_PAY_AMOUNT_SQL, False),
