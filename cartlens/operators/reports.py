@@ -256,3 +256,59 @@ def reports_grouping_sets(clean: DataFrame) -> DataFrame:
         .agg(*[F.sum(m).alias(m) for m in measures])
         .select(*keys, *measures)
     )
+
+
+# Standard reports from the combined grains ----------------------------------
+
+def _grain(combined: DataFrame, name: str) -> DataFrame:
+    return combined.where(F.col("grain") == name)
+
+
+def overall_from_grains(combined: DataFrame, zero_rate: float | None = None) -> DataFrame:
+    rate = M.ratio_half_up(F.col("buy_events"), F.col("pv"), 4)
+    if zero_rate is not None:
+        rate = F.when(F.col("pv") == 0, F.lit(float(zero_rate))).otherwise(rate)
+    return _grain(combined, "overall").select(
+        F.col("events").alias("total_events"),
+        "pv",
+        "uv",
+        F.col("orders").alias("buy_events"),
+        "sales_volume",
+        "gmv",
+    ).withColumn("buy_conversion_rate", rate)
+
+
+def daily_from_grains(combined: DataFrame) -> DataFrame:
+    return (
+        _grain(combined, "daily")
+        .select("event_date", "events", "pv", "uv", "orders", "gmv")
+        .orderBy("event_date")
+    )
+
+
+def category_from_grains(combined: DataFrame) -> DataFrame:
+    return (
+        _grain(combined, "category")
+        .select("category", "pv", "uv", "sales_volume", "gmv")
+        .withColumn(
+            "category_conversion_rate",
+            M.ratio_half_up(F.col("sales_volume"), F.col("pv"), 4),
+        )
+        .orderBy(F.desc("gmv"), F.desc("pv"), F.asc("category"))
+    )
+
+
+def province_from_grains(combined: DataFrame) -> DataFrame:
+    return (
+        _grain(combined, "province")
+        .select("province", "uv", "pv", "orders", "gmv")
+        .orderBy(F.desc("gmv"), F.asc("province"))
+    )
+
+
+def hourly_from_grains(combined: DataFrame) -> DataFrame:
+    return (
+        _grain(combined, "hourly")
+        .select("event_hour", "pv", "orders", "gmv")
+        .orderBy("event_hour")
+    )

@@ -1,19 +1,17 @@
 """The report bundle: the six standard reports built from one cleaned log.
 
-The cleaned log is reduced to the columns the reports read and persisted for
-the duration of the build, so the source is scanned and parsed once. Each
-report is then written once, as a single ordered Parquet file, to a fresh
-folder under the shared checkpoint folder and read back: every later reader
-(preview, files, catalog, database) sees the same rows in the same order, ties
-at the top-N cut included, lineage back to the log is cut, and a lost executor
-cannot change a report that was already built.
+Overall, daily, category, province and hourly come from one GROUPING SETS
+pass over the log, and top items from one pass over its purchases, so the log
+is read twice and never cached whole. The combined grains and the top items are
+each written once, as a single ordered Parquet file, to a fresh folder under
+the shared checkpoint folder and read back: every later reader (preview,
+files, catalog, database) sees the same rows in the same order, ties at the
+top-N cut included, lineage back to the log is cut, and a lost executor cannot
+change a report that was already built.
 """
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,45 +19,6 @@ from cartlens.operators import reports as R
 from cartlens.runtime import shared_dir, work_dir
 from cartlens.schema import DEFAULT_TOP_N, STANDARD_REPORTS
 
-# Columns the standard reports read from the cleaned log.
-REPORT_INPUT_COLUMNS = [
-    "user_id",
-    "item_id",
-    "category",
-    "behavior",
-    "province",
-    "price",
-    "quantity",
-    "event_date",
-    "event_hour",
-]
-
-
-@contextmanager
-def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
-    """Persist ``df`` for the block and release it afterwards, even on failure.
-
-    Lost cached blocks are recomputed from lineage, so losing an executor only
-    costs time.
-    """
-    df.persist(level)
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
-def _builders(top_n: int, zero_rate: float | None = None):
-    return {
-        "overall": lambda c: R.report_overall(c, zero_rate=zero_rate),
-        "daily": R.report_daily,
-        "category": R.report_category,
-        "province": R.report_province,
-        "hourly": R.report_hourly,
-        "top_items": lambda c: R.report_top_items(c, top_n),
-    }
-
-
 def build_reports(
     clean: DataFrame,
     top_n: int = DEFAULT_TOP_N,
@@ -67,17 +26,37 @@ def build_reports(
     zero_rate: float | None = None,
     extra: dict | None = None,
 ) -> dict[str, DataFrame]:
-    """Build and checkpoint the named reports (default: the six standard ones)."""
+    """Build the named reports (default: the six standard ones), each fixed once built.
+
+    ``extra`` maps further report names to functions of the cleaned log; they
+    are built and written the same way.
+    """
     R.check_top_n(top_n)
     spark = clean.sparkSession
     shared_dir(spark)
-    builders = _builders(top_n, zero_rate)
-    builders.update(extra or {})
     wanted = names or STANDARD_REPORTS
-    cols = [c for c in REPORT_INPUT_COLUMNS if c in clean.columns]
     folder = work_dir(spark, "reports")
-    with persisted(clean.select(*cols)) as slim:
-        return {name: materialize(builders[name](slim), f"{folder}/{name}") for name in wanted}
+    from_grains = {
+        "overall": lambda g: R.overall_from_grains(g, zero_rate=zero_rate),
+        "daily": R.daily_from_grains,
+        "category": R.category_from_grains,
+        "province": R.province_from_grains,
+        "hourly": R.hourly_from_grains,
+    }
+    out = {}
+    if any(n in from_grains for n in wanted):
+        grains = materialize(R.reports_grouping_sets(clean), f"{folder}/grains")
+        # Derived reports are small deterministic functions of the written
+        # grains, so every reader derives the same rows without another write.
+        for n in wanted:
+            if n in from_grains:
+                out[n] = from_grains[n](grains)
+    for n in wanted:
+        if n == "top_items":
+            out[n] = materialize(R.report_top_items(clean, top_n), f"{folder}/{n}")
+        elif n in (extra or {}):
+            out[n] = materialize(extra[n](clean), f"{folder}/{n}")
+    return {n: out[n] for n in wanted}
 
 
 def materialize(report: DataFrame, path: str) -> DataFrame:
