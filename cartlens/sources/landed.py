@@ -78,25 +78,35 @@ def headers(log_lines: DataFrame) -> DataFrame:
     )
 
 
-def bind_by_header(recs: DataFrame, heads: DataFrame, allow_nan: bool, how: str = "left") -> DataFrame:
+# Log columns are looked up among the first this-many fields of a header.
+# Headers name the eight log columns plus a few extras, so this is generous.
+MAX_HEADER_FIELDS = 32
+
+
+def bind_by_header(
+    recs: DataFrame,
+    heads: DataFrame,
+    allow_nan: bool,
+    how: str = "left",
+    broadcast_heads: bool = False,
+) -> DataFrame:
     """Records with fields bound to the names in their own file's header.
 
-    One small job over the header table finds the number of files (to decide
-    whether broadcasting it is safe) and the widest field position needed.
+    ``heads`` has one row per file. Pass ``broadcast_heads`` only when its
+    row count has been checked; otherwise the join is left to the planner,
+    whose adaptive execution broadcasts the header side when its measured size
+    is small and shuffles both sides by file otherwise.
     """
-    pos_cols = [f"pos_{c}" for c in LOG_COLUMNS]
-    stats = heads.agg(
-        F.count(F.lit(1)).alias("files"),
-        F.greatest(*[F.max(p) for p in pos_cols]).alias("width"),
-    ).first()
-    width = max(int(stats["width"] or 0), 1)
-    side = F.broadcast(heads) if stats["files"] <= MAX_BROADCAST_FILES else heads
+    side = F.broadcast(heads) if broadcast_heads else heads
     # Parse each line once into a column; later expressions only index into it.
     joined = recs.join(side, "file_name", how).withColumn(
-        "fields", split_fields(F.col("text"), width)
+        "fields", split_fields(F.col("text"), MAX_HEADER_FIELDS)
     )
     values = {
-        c: F.when(F.col(f"pos_{c}") > 0, F.try_element_at(F.col("fields"), F.col(f"pos_{c}")))
+        c: F.when(
+            F.col(f"pos_{c}").between(1, MAX_HEADER_FIELDS),
+            F.try_element_at(F.col("fields"), F.col(f"pos_{c}")),
+        )
         for c in LOG_COLUMNS
     }
     carried = [c for c in heads.columns if c != "file_name" and not c.startswith("pos_")]
@@ -125,8 +135,10 @@ def delivered_records(log_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     only as a plain decimal here; NaN text gives NULL.
     """
     files = deliveries.select("file_name", "batch_id")
-    lines = _lines(log_lines)
-    heads = headers(log_lines).join(files, "file_name", "inner")
-    recs = _records(lines)
-    bound = bind_by_header(recs, heads, allow_nan=False, how="inner")
+    # The manifest side is small: counting it decides whether the per-file
+    # header table (one row per delivered file) may be broadcast.
+    small = files.count() <= MAX_BROADCAST_FILES
+    heads = headers(log_lines).join(F.broadcast(files) if small else files, "file_name", "inner")
+    recs = _records(_lines(log_lines))
+    bound = bind_by_header(recs, heads, allow_nan=False, how="inner", broadcast_heads=small)
     return bound.select("batch_id", "file_name", "line_no", F.col("text").alias("line"), *LOG_COLUMNS)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlens.functions import measures as M
-from cartlens.operators import reports as R
 from cartlens.plans.ingest import (
     IngestPaths,
     _exists,
@@ -22,7 +21,6 @@ from cartlens.plans.ingest import (
     pending_deliveries,
     read_accepted,
 )
-from cartlens.plans.storage import write_by_date
 from cartlens.streaming import snapshots as S
 
 WATERMARK_DELAY = "INTERVAL 24 HOURS"
@@ -81,13 +79,28 @@ def landed_ingest(spark, deliveries, log_lines, root) -> DataFrame:
 
 # Incremental daily report ----------------------------------------------------
 
+_DAILY_SUMS = ["events", "pv", "orders", "amount", "amount_n", "users"]
+_DAILY_SCHEMA = (
+    "event_date date, events long, pv long, orders long, amount decimal(38,6), "
+    "amount_n long, users long"
+)
+
+
 def start_daily_refresh(
     deliveries: DataFrame, log_lines: DataFrame, root: str, available_now: bool = True
 ) -> StreamingQuery:
-    """After each batch of deliveries, recompute the daily rows of the dates it
-    touched from all records accepted so far, and replace just those rows."""
+    """Keep the daily report current as deliveries land.
+
+    Each batch adds its own accepted rows to the running daily totals. Distinct
+    shoppers stay exact through a table of (event_date, user_id) pairs, each
+    stored once, by the batch that first saw it: a batch counts only its pairs
+    missing from that table, reading just the dates it touched. Totals are
+    versioned per micro-batch, derived from the previous version, so a replayed
+    batch rewrites the same version.
+    """
     paths = IngestPaths(f"{root}/ingest")
-    daily_path = f"{root}/daily"
+    pairs_path = f"{root}/pairs"
+    totals_path = f"{root}/daily_totals"
 
     def apply(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
@@ -95,25 +108,68 @@ def start_daily_refresh(
         if applied is None or not _exists(spark, paths.table):
             return
         key, _ = applied
-        touched = _batch_rows(spark, paths, key).select("event_date").distinct()
-        dates = [r[0] for r in touched.collect()]
-        if not dates:
-            return
-        rows = spark.read.parquet(paths.table).where(F.col("event_date").isin(dates))
-        write_by_date(R.report_daily(rows), daily_path)
+        rows = _batch_rows(spark, paths, key)
+        per_user = rows.groupBy("event_date", "user_id").agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count_if(M.is_pv()).alias("pv"),
+            F.count_if(M.is_buy()).alias("orders"),
+            F.sum(M.amount()).cast("decimal(38,6)").alias("amount"),
+            F.count(M.amount()).alias("amount_n"),
+        ).persist()
+        try:
+            dates = [r[0] for r in per_user.select("event_date").distinct().collect()]
+            new_pairs = per_user.select("event_date", "user_id")
+            if dates and _exists(spark, pairs_path):
+                seen = (
+                    spark.read.parquet(pairs_path)
+                    .where(F.col("event_date").isin(dates) & (F.col("ingest_batch") != F.lit(key)))
+                    .select("event_date", "user_id")
+                )
+                new_pairs = new_pairs.join(seen, ["event_date", "user_id"], "left_anti")
+            new_pairs = new_pairs.persist()
+            (
+                new_pairs.withColumn("ingest_batch", F.lit(key).cast("long"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("event_date", "ingest_batch")
+                .parquet(pairs_path)
+            )
+            delta = per_user.groupBy("event_date").agg(
+                *[F.sum(c).alias(c) for c in _DAILY_SUMS[:-1]]
+            ).join(
+                new_pairs.groupBy("event_date").agg(F.count(F.lit(1)).alias("users")),
+                "event_date",
+                "left",
+            ).select(
+                "event_date",
+                *_DAILY_SUMS[:-1],
+                F.coalesce("users", F.lit(0)).cast("long").alias("users"),
+            )
+            prev = S.latest_before(spark, totals_path, epoch)
+            merged = delta if prev is None else S.read_version(spark, totals_path, prev).unionByName(delta)
+            S.write_version(
+                merged.groupBy("event_date").agg(*[F.sum(c).alias(c) for c in _DAILY_SUMS]).coalesce(1),
+                totals_path,
+                epoch,
+            )
+            new_pairs.unpersist()
+        finally:
+            per_user.unpersist()
 
     return _start(deliveries, apply, f"{root}/checkpoint", "daily_refresh", available_now)
 
 
 def daily_table(spark: SparkSession, root: str) -> DataFrame:
-    path = f"{root}/daily"
-    if not _exists(spark, path):
-        return spark.createDataFrame(
-            [], "event_date date, events bigint, pv bigint, uv bigint, orders bigint, gmv double"
-        )
-    return spark.read.parquet(path).select("event_date", "events", "pv", "uv", "orders", "gmv").orderBy(
-        "event_date"
-    )
+    """The daily report as of the latest applied batch."""
+    t = S.read_latest(spark, f"{root}/daily_totals", _DAILY_SCHEMA)
+    return t.select(
+        "event_date",
+        "events",
+        "pv",
+        F.col("users").alias("uv"),
+        "orders",
+        F.when(F.col("amount_n") > 0, M.to_money(F.col("amount"))).alias("gmv"),
+    ).orderBy("event_date")
 
 
 def incremental_daily_refresh(spark, deliveries, log_lines, root) -> DataFrame:
