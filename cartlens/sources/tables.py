@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartlens.functions.numbers import parse_price, parse_quantity
 from cartlens.schema import LOG_COLUMNS, LOG_SCHEMA
 
 
@@ -44,19 +46,20 @@ def read_csv_fixed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files bound by header name, any column order; missing columns are NULL."""
-    raw = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("enforceSchema", False)
-        .csv(path)
-    )
-    from pyspark.sql import functions as F
+    """CSV files bound by header name, any column order; missing columns are NULL.
 
+    All fields are read as text and typed with the log's number rules, so the
+    result matches the fixed-schema reader column for column.
+    """
+    raw = spark.read.option("header", True).option("escape", '"').csv(path)
     cols = []
     for field in LOG_SCHEMA.fields:
-        if field.name in raw.columns:
-            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
-        else:
+        if field.name not in raw.columns:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+        elif field.name == "price":
+            cols.append(parse_price(F.col("price")).alias("price"))
+        elif field.name == "quantity":
+            cols.append(parse_quantity(F.col("quantity")).alias("quantity"))
+        else:
+            cols.append(F.col(field.name))
     return raw.select(*cols)

@@ -134,3 +134,27 @@ def test_measures_add_up_across_reports(spark, data_root):
         assert s[2] == pytest.approx(o.gmv, abs=0.01 * rep.count())
     assert R.report_daily(clean).agg(F.max("uv")).first()[0] <= o.uv
     clean.unpersist()
+
+
+def test_csv_readers_bind_by_position_and_by_name(spark, tmp_path):
+    from cartlens.sources.tables import read_csv_by_header, read_csv_fixed
+
+    # Made up for the test: a file whose header puts user_id first.
+    path = tmp_path / "reordered.csv"
+    path.write_text(
+        "user_id,event_time,item_id,category,behavior,province,quantity,price\n"
+        "u1,2024-03-01 10:00:00,i1,Books,buy,北京,2,abc\n"
+        "u2,2024-03-01 11:00:00,i2,Books,pv,北京,2.0,3.50\n",
+        encoding="utf-8",
+    )
+    by_name = sorted(read_csv_by_header(spark, str(path)).collect(), key=lambda r: r.user_id)
+    assert [(r.user_id, r.event_time, r.price, r.quantity) for r in by_name] == [
+        ("u1", "2024-03-01 10:00:00", None, 2),
+        ("u2", "2024-03-01 11:00:00", 3.5, None),
+    ]
+    by_position = sorted(read_csv_fixed(spark, str(path)).collect(), key=lambda r: r.event_time)
+    assert [(r.event_time, r.user_id) for r in by_position] == [
+        ("u1", "2024-03-01 10:00:00"),
+        ("u2", "2024-03-01 11:00:00"),
+    ]
+    assert prepare.clean_log(read_csv_fixed(spark, str(path))).count() == 0
