@@ -49,6 +49,20 @@ class StreamSpec:
     extra_keys: dict = field(default_factory=dict)
 
 
+def _distinct_rows(batches):
+    """Drop repeated (group, shopper) pairs within each Arrow batch of a partition.
+
+    This is the map-side combine of the streaming deduplication: a shopper with
+    a large share of all events (a load-test account) reaches the shuffle as at
+    most one row per batch instead of all of its rows. Work and memory are
+    linear in the batch.
+    """
+    for pdf in batches:
+        out = pdf.drop_duplicates()
+        if len(out):
+            yield out
+
+
 def _contributions(clean: DataFrame, spec: StreamSpec) -> DataFrame:
     rows = clean if spec.rows is None else clean.where(spec.rows)
     rows = rows.select(*[v.alias(k) for k, v in spec.extra_keys.items()], *rows.columns)
@@ -70,8 +84,9 @@ def _contributions(clean: DataFrame, spec: StreamSpec) -> DataFrame:
     if not spec.distinct_users:
         return additive
     zeros = [F.lit(0).cast("long").alias(c) for c in _SUMS[:7]]
+    pairs = rows.select(*spec.keys, "user_id")
     first_seen = (
-        rows.select(*spec.keys, "user_id")
+        pairs.mapInPandas(_distinct_rows, pairs.schema)
         .dropDuplicates([*spec.keys, "user_id"])
         .select(
             *spec.keys,
