@@ -4,14 +4,20 @@ purchase items by mergeable frequent-item summaries."""
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions import measures as M
 from cartlens.schema import BUY
 
+# Executors need not have this package installed: the per-partition pandas
+# functions of this module travel to them by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Relative standard deviation of the HyperLogLog++ sketches. The reports promise
 # at most 5% error per group; 1% standard error keeps that bound at five sigma,
 # and small groups are counted almost exactly by the sketch's sparse mode.

@@ -14,8 +14,10 @@ with the same definitions as the batch reports.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass, field
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +30,10 @@ from cartlens.operators.prepare import clean_log
 from cartlens.schema import BUY, KNOWN_BEHAVIORS
 from cartlens.streaming import snapshots as S
 
+# Executors need not have this package installed: the per-partition pandas
+# functions of this module travel to them by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Partial sums kept per group; *_n count the rows that added a non-NULL value.
 _SUMS = ["events", "pv", "orders", "units", "units_n", "sales", "sales_n", "amount", "amount_n", "users"]
 _TOTALS_SCHEMA_TAIL = (
