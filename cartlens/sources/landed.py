@@ -1,10 +1,13 @@
 """Landed CSV log files, delivered as lines (file_name, line_no, line) plus a
 delivery manifest (landing_files).
 
-Fields are split with Spark's CSV expression (double quotes, doubled inside),
-entirely inside the JVM. Each record finds its file's header through a join on
-file_name; the header side has one row per file, so it is broadcast only when
-its row count is checked to be small, and joined by shuffle otherwise.
+Fields are split inside the JVM: unquoted lines with a plain comma split,
+quoted lines (double quotes, doubled inside) with one quote-aware regular
+expression, so any number of fields is read. Each record finds its file's
+header through a join on file_name; the header side has one row per file, so it
+is broadcast only when its row count is checked to be small, and otherwise left
+to adaptive execution, which broadcasts it when its measured size is small and
+shuffles both sides by file when not.
 """
 
 from __future__ import annotations
@@ -26,14 +29,32 @@ def strip_line(line: Column) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
-def split_fields(text: Column, width: int) -> Column:
-    """The first ``width`` CSV fields of a line as array<string>; missing ones NULL.
+# One CSV field after a comma: a quoted field (quotes doubled inside) that
+# ends at a comma or the end of the line, or else any run of non-commas.
+_CSV_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 
-    Empty fields are NULL; an unquoted field keeps its spaces.
+
+def with_fields(df: DataFrame) -> DataFrame:
+    """Add ``fields``, the CSV fields of ``text`` as array<string>, any number of them.
+
+    Lines without a double quote, nearly all of them, are split on commas.
+    Quoted lines are tokenised with one regular expression (each field
+    preceded by a comma, so empty fields are kept) and quoted fields are
+    unwrapped, with doubled quotes restored to single ones. Positions past the
+    end of the array read as NULL; empty fields become NULL when typed.
     """
-    schema = ", ".join(f"f{i} string" for i in range(1, width + 1))
-    parsed = F.from_csv(text, schema, {"escape": '"', "mode": "PERMISSIVE"})
-    return F.array(*[parsed[f"f{i}"] for i in range(1, width + 1)])
+    text = F.col("text")
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_CSV_FIELD), 1)
+
+    def unquote(x):
+        wrapped = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
+        inner = F.substring(x, F.lit(2), F.length(x) - 2)
+        return F.when(wrapped, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(x)
+
+    quoted = F.transform(tokens, unquote)
+    return df.withColumn(
+        "fields", F.when(F.instr(text, '"') > 0, quoted).otherwise(F.split(text, ",", -1))
+    )
 
 
 def _typed(values: dict[str, Column], allow_nan: bool) -> list[Column]:
@@ -59,10 +80,8 @@ def _records(lines: DataFrame) -> DataFrame:
 
 def scan_csv_fixed(log_lines: DataFrame) -> DataFrame:
     """Records bound by position to the eight log columns, header line skipped."""
-    recs = _records(_lines(log_lines)).withColumn(
-        "fields", split_fields(F.col("text"), len(LOG_COLUMNS))
-    )
-    values = {c: F.col("fields")[i] for i, c in enumerate(LOG_COLUMNS)}
+    recs = with_fields(_records(_lines(log_lines)))
+    values = {c: F.try_element_at(F.col("fields"), F.lit(i + 1)) for i, c in enumerate(LOG_COLUMNS)}
     return recs.select("file_name", "line_no", *_typed(values, allow_nan=True))
 
 
@@ -70,7 +89,7 @@ def headers(log_lines: DataFrame) -> DataFrame:
     """One row per file: the 1-based position of each log column in its header (0 if absent)."""
     head = _lines(log_lines).where(F.col("line_no") == 1)
     text = F.regexp_replace(F.col("text"), f"^{_BOM}", "")
-    # Names are simple words; a generous width covers headers with extra columns.
+    # Header names are plain words, so a comma split reads them.
     names = F.split(text, ",")
     return head.select(
         "file_name",
@@ -78,11 +97,6 @@ def headers(log_lines: DataFrame) -> DataFrame:
     )
 
 
-# Log columns are looked up among the first this-many fields of a header.
-# Headers name the eight log columns plus a few extras, so this is generous.
-MAX_HEADER_FIELDS = 32
-
-
 def bind_by_header(
     recs: DataFrame,
     heads: DataFrame,
@@ -99,14 +113,9 @@ def bind_by_header(
     """
     side = F.broadcast(heads) if broadcast_heads else heads
     # Parse each line once into a column; later expressions only index into it.
-    joined = recs.join(side, "file_name", how).withColumn(
-        "fields", split_fields(F.col("text"), MAX_HEADER_FIELDS)
-    )
+    joined = with_fields(recs.join(side, "file_name", how))
     values = {
-        c: F.when(
-            F.col(f"pos_{c}").between(1, MAX_HEADER_FIELDS),
-            F.try_element_at(F.col("fields"), F.col(f"pos_{c}")),
-        )
+        c: F.when(F.col(f"pos_{c}") > 0, F.try_element_at(F.col("fields"), F.col(f"pos_{c}")))
         for c in LOG_COLUMNS
     }
     carried = [c for c in heads.columns if c != "file_name" and not c.startswith("pos_")]
