@@ -101,6 +101,7 @@ def start_daily_refresh(
     paths = IngestPaths(f"{root}/ingest")
     pairs_path = f"{root}/pairs"
     totals_path = f"{root}/daily_totals"
+    versions = S.VersionLog(totals_path)
 
     def apply(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
@@ -147,9 +148,8 @@ def start_daily_refresh(
             )
             prev = S.latest_before(spark, totals_path, epoch)
             merged = delta if prev is None else S.read_version(spark, totals_path, prev).unionByName(delta)
-            S.write_version(
+            versions.write(
                 merged.groupBy("event_date").agg(*[F.sum(c).alias(c) for c in _DAILY_SUMS]).coalesce(1),
-                totals_path,
                 epoch,
             )
             new_pairs.unpersist()
@@ -198,6 +198,7 @@ def start_watermarked_windows(
     paths = IngestPaths(f"{root}/ingest")
     marks_path = f"{root}/delivery_max"
     totals_path = f"{root}/totals"
+    versions = S.VersionLog(totals_path)
 
     def apply(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
@@ -243,9 +244,8 @@ def start_watermarked_windows(
         delta = judged.groupBy("window_start").agg(*[F.sum(c).alias(c) for c in _WINDOW_SUMS])
         prev = S.latest_before(spark, totals_path, epoch)
         merged = delta if prev is None else S.read_version(spark, totals_path, prev).unionByName(delta)
-        S.write_version(
+        versions.write(
             merged.groupBy("window_start").agg(*[F.sum(c).alias(c) for c in _WINDOW_SUMS]).coalesce(1),
-            totals_path,
             epoch,
         )
         (

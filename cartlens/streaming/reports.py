@@ -116,12 +116,14 @@ def _totals_schema(spec: StreamSpec) -> str:
 
 
 def _apply_batch(spec: StreamSpec, root: str):
+    log = S.VersionLog(root)
+
     def apply(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         delta = _add(batch, spec.keys)
         prev = S.latest_before(spark, root, epoch)
         merged = delta if prev is None else S.read_version(spark, root, prev).unionByName(delta)
-        S.write_version(_add(merged, spec.keys).coalesce(1), root, epoch)
+        log.write(_add(merged, spec.keys).coalesce(1), epoch)
 
     return apply
 

@@ -52,3 +52,29 @@ def read_latest(spark: SparkSession, root: str, empty_schema: str) -> DataFrame:
     if v is None:
         return spark.createDataFrame([], empty_schema)
     return read_version(spark, root, v)
+
+
+class VersionLog:
+    """Versions written by one run of a stream, so the run can drop its own old ones.
+
+    Only versions this run wrote are ever removed, and the newest ``keep`` of
+    them stay, so a replayed micro-batch still finds the version before it.
+    """
+
+    def __init__(self, root: str, keep: int = 2):
+        self.root = root.rstrip("/")
+        self.keep = max(int(keep), 2)
+        self.written: list[int] = []
+
+    def write(self, df: DataFrame, epoch: int) -> None:
+        write_version(df, self.root, epoch)
+        if epoch not in self.written:
+            self.written.append(epoch)
+        self._prune(df.sparkSession)
+
+    def _prune(self, spark: SparkSession) -> None:
+        old = sorted(self.written)[: -self.keep]
+        for epoch in old:
+            p, fs = _fs(spark, f"{self.root}/epoch={epoch}")
+            fs.delete(p, True)
+            self.written.remove(epoch)

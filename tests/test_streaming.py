@@ -193,3 +193,12 @@ def test_daily_refresh_and_ingest_streams(spark, tmp_path, landed_lines):
     accepted = L.landed_ingest(spark, delivery_stream(spark, folder), landed_lines, ingest_root)
     assert accepted.count() == 7
     assert rows(daily) == rows(R.report_daily(accepted))
+
+
+def test_a_run_keeps_only_its_two_newest_versions(spark, staged, tmp_path):
+    from cartlens.streaming import snapshots as S
+
+    src, _ = staged
+    root = str(tmp_path / "state")
+    SR.run_to_completion(spark, "stream_daily_report", stream_of(spark, src), root)
+    assert S.versions(spark, f"{root}/totals") == [2, 3]
