@@ -30,87 +30,92 @@ HASHES = "doc_id long, hashes array<long>"
 PARTS = "doc_id long, n_words long, n_removed long, kept string, text string, hashes array<long>"
 
 
-def _documents(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """The words of each text of the batch and their hashes."""
-    words, counts = split_words(batch.column("text"))
-    hashes, starts = hash_words(words), offsets(counts)
-    for start, count in zip(starts[:-1], counts, strict=True):
-        yield words.slice(start, count), hashes[start : start + count]
+def _windows(hashes: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions from which ``size`` words of one text follow, among the words of several
+    texts in a row, and the hashes of these words."""
+    windows = window_hashes(hashes, size)
+    left = np.repeat(offsets(counts)[1:], counts) - np.arange(len(hashes))
+    at = np.flatnonzero(left[: len(windows)] >= size)
+    return at, windows[at]
 
 
-def _anchors(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the cover that have an anchor, and the anchors' hashes."""
-    positions = np.arange(len(hashes) - ANCHOR + 1)
-    positions = positions[np.isin(positions % PERIOD, COVER)]
-    return positions, window_hashes(hashes, ANCHOR)[positions]
+def _anchors(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of the anchors of texts that are long enough for a passage."""
+    at, anchors = _windows(hashes, counts, ANCHOR)
+    place = (np.arange(len(hashes)) - np.repeat(offsets(counts)[:-1], counts))[at]
+    taken = np.isin(place % PERIOD, COVER) & (np.repeat(counts, counts)[at] >= WINDOW)
+    return at[taken], anchors[taken]
 
 
-def _lists(values: list[np.ndarray]) -> pa.Array:
-    flat = np.concatenate([*values, np.zeros(0, np.uint64)]).view(np.int64)
-    return pa.ListArray.from_arrays(pa.array(offsets([len(v) for v in values]).astype(np.int32)), pa.array(flat))
+def _lists(at: np.ndarray, values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """``values`` at ascending positions ``at`` as one list for each text."""
+    bounds = np.searchsorted(at, offsets(counts)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(values.view(np.int64)))
 
 
-def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct anchors of each document that is long enough for a passage."""
-    for batch in text_slices(batches):
-        found = [
-            np.unique(_anchors(h)[1]) if len(h) >= WINDOW else np.zeros(0, np.uint64) for _, h in _documents(batch)
-        ]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(found)], ["doc_id", "hashes"])
+def _joined(words: pa.Array, counts: np.ndarray) -> pa.Array:
+    """Each text's words with one space between them."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets(counts).astype(np.int32)), words), " ")
 
 
-def _kept(words: pa.Array, keep: np.ndarray | None = None) -> str:
-    return " ".join((words if keep is None else words.filter(pa.array(keep))).to_pylist())
+def _wanted(batch: pa.RecordBatch) -> np.ndarray:
+    lists = batch.column("hashes")
+    return np.unique(pc.list_flatten(lists).to_numpy(zero_copy_only=False).astype(np.int64)).view(np.uint64)
+
+
+def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        words, counts = split_words(batch.column("text"))
+        found = _lists(*_anchors(hash_words(words), counts), counts)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], ["doc_id", "hashes"])
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents without shared anchors (``hashes`` is NULL) are done; others go on with
-    the hashes of the windows that hold a shared anchor."""
+    """Documents without shared anchors are done; others go on as they are, with the
+    hashes of the windows that hold a shared anchor (given in ``hashes``)."""
     for batch in text_slices(batches):
-        rows = []
-        shared = batch.column("hashes")
-        for k, (words, hashes) in enumerate(_documents(batch)):
-            found = np.zeros(0, np.uint64)
-            if shared[k].is_valid and len(hashes) >= WINDOW:
-                positions, anchors = _anchors(hashes)
-                hit = np.zeros(len(hashes) + 1, np.int64)
-                wanted = shared.slice(k, 1).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-                hit[positions[np.isin(anchors, wanted)] + 1] = 1
-                hit, start = np.cumsum(hit), np.arange(len(hashes) - WINDOW + 1)
-                found = np.unique(window_hashes(hashes, WINDOW)[hit[start + PERIOD] > hit[start]])
-            done = not len(found)
-            rows.append((len(words), 0 if done else None, _kept(words) if done else None, found))
-        text = pc.if_else(pa.array([r[1] is None for r in rows]), batch.column("text"), None)
+        words, counts = split_words(batch.column("text"))
+        hashes = hash_words(words)
+        at, anchors = _anchors(hashes, counts)
+        hits = np.zeros(len(hashes) + PERIOD + 1, np.int64)
+        # an anchor that is shared is so in every document that has it
+        hits[at[np.isin(anchors, _wanted(batch))] + 1] = 1
+        hits = np.cumsum(hits)
+        at, windows = _windows(hashes, counts, WINDOW)
+        held = hits[at + PERIOD] > hits[at]
+        found = _lists(at[held], windows[held], counts)
+        going_on = pc.list_value_length(found).to_numpy() > 0
+        kept, texts = _joined(words, counts), batch.column("text")
+        columns = [
+            pa.array(counts, pa.int64()),
+            pa.array(np.zeros(len(counts), np.int64), mask=going_on),
+            pa.array([None if on else kept[k].as_py() for k, on in enumerate(going_on)], pa.string()),
+            pa.array([texts[k].as_py() if on else None for k, on in enumerate(going_on)], pa.string()),
+            found,
+        ]
         yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id"),
-                *(pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.string()))),
-                text.cast(pa.string()),
-                _lists([r[3] for r in rows]),
-            ],
-            ["doc_id", "n_words", "n_removed", "kept", "text", "hashes"],
+            [batch.column("doc_id"), *columns], ["doc_id", "n_words", "n_removed", "kept", "text", "hashes"]
         )
 
 
 def _cut_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts without the words of their repeated windows, given in ``hashes``."""
     for batch in text_slices(batches):
-        repeated, rows = batch.column("hashes"), []
-        for k, (words, hashes) in enumerate(_documents(batch)):
-            wanted = repeated.slice(k, 1).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-            starts = np.flatnonzero(np.isin(window_hashes(hashes, WINDOW), wanted))
-            edges = np.zeros(len(hashes) + 1, np.int64)
-            edges[starts] += 1
-            edges[starts + WINDOW] -= 1
-            keep = np.cumsum(edges)[:-1] == 0
-            rows.append((len(words), len(words) - int(keep.sum()), _kept(words, keep)))
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id"),
-                *(pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.string()))),
-            ],
-            ["doc_id", "n_words", "n_removed", "kept"],
-        )
+        words, counts = split_words(batch.column("text"))
+        hashes = hash_words(words)
+        at, windows = _windows(hashes, counts, WINDOW)
+        # a window may be repeated in one document and the first of its kind in another
+        bounds, edges = np.searchsorted(at, offsets(counts)), np.zeros(len(hashes) + 1, np.int64)
+        for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+            wanted = _wanted(batch.slice(k, 1))
+            if len(wanted):
+                starts = at[a:b][np.isin(windows[a:b], wanted)]
+                edges[starts] += 1
+                edges[starts + WINDOW] -= 1
+        keep = np.cumsum(edges)[:-1] == 0
+        left = np.diff(offsets(keep)[offsets(counts)])
+        columns = [pa.array(counts, pa.int64()), pa.array(counts - left), _joined(words.filter(pa.array(keep)), left)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_words", "n_removed", "kept"])
 
 
 def _first_documents(hashes: DataFrame) -> DataFrame:
@@ -136,12 +141,10 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     shared = shared.groupBy("doc_id").agg(F.collect_set("hash").alias("hashes"))
     parts = staged(docs.join(shared, "doc_id", "left").mapInArrow(_window_rows, PARTS), "passages")
 
-    windows = parts.where("n_removed IS NULL").select("doc_id", F.explode("hashes").alias("hash")).distinct()
+    windows = parts.where("n_removed IS NULL").select("doc_id", F.explode("hashes").alias("hash"))
     repeated = windows.join(_first_documents(windows), "hash").where("doc_id > low")
     repeated = repeated.groupBy("doc_id").agg(F.collect_set("hash").alias("hashes"))
     open_texts = parts.where("n_removed IS NULL").select("doc_id", "text")
-    cut = open_texts.join(repeated, "doc_id", "left").withColumn(
-        "hashes", F.coalesce("hashes", F.array().cast("array<long>"))
-    )
+    cut = open_texts.join(repeated, "doc_id", "left")
     done = parts.where("n_removed IS NOT NULL").select("doc_id", "n_words", "n_removed", "kept")
     return done.union(cut.mapInArrow(_cut_rows, "doc_id long, n_words long, n_removed long, kept string"))
