@@ -11,6 +11,8 @@ maximum likelihood, and the full sets confirm it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -37,7 +39,10 @@ BASE, RATE, TOP = 1.001, 20.0, 65535
 SLACK = 5.0
 
 SETS_SCHEMA = "doc_id long, n_shingles long, set_key binary, bands array<long>"
-POOL_SCHEMA = "node long, size long, shingles array<long>, sketch binary"
+POOL_SCHEMA = "node long, size long, shingles array<long>, sketch binary, parity array<long>"
+# Bits that tell whether an odd number of a set's shingles fall on them. Two sets differ
+# by at least as many shingles as bits.
+PARITY_BITS = 1024
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,6 +105,9 @@ def _pool_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
     """Full set and sketch of each document; these documents have words."""
     for batch in text_slices(batches):
         values, counts = shingle_sets(batch.column("text"), size)
+        cells = np.repeat(np.arange(len(counts)), counts) * PARITY_BITS + (values % PARITY_BITS).astype(np.int64)
+        odd = np.bincount(cells, minlength=len(counts) * PARITY_BITS).astype(np.uint8) & 1
+        parity = np.packbits(odd).view(np.int64).reshape(len(counts), -1)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
@@ -108,8 +116,9 @@ def _pool_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
                     pa.array(offsets(counts).astype(np.int32)), pa.array(values.view(np.int64))
                 ),
                 pa.array([row.tobytes() for row in sketches(values, counts)], pa.binary()),
+                pa.array(list(parity), pa.list_(pa.int64())),
             ],
-            ["node", "size", "shingles", "sketch"],
+            ["node", "size", "shingles", "sketch", "parity"],
         )
 
 
@@ -146,7 +155,8 @@ def _estimated(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series)
 
 def _links(pairs: DataFrame, pool: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar: estimated, then confirmed."""
-    side = lambda x: pool.select(*(F.col(c).alias(f"{c}_{x}" if c != "node" else x) for c in pool.columns))
+    columns = ["size", "shingles", "sketch"]
+    side = lambda x: pool.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in columns))
     limit = percent / 100
     floor = limit - SLACK * (limit * (1 - limit) / REGISTERS) ** 0.5
     both = pairs.join(side("a"), "a").join(side("b"), "b")
@@ -162,6 +172,13 @@ def _could_link(x: str, y: str, percent: int):
     return (100 + percent) * shared >= percent * (F.col(f"{x}.size") + F.col(f"{y}.size"))
 
 
+def _could_match(x: str, y: str, percent: int):
+    """False where the parities of the two sets differ in too many bits."""
+    bits = [F.bit_count(F.col(f"{x}.parity")[k].bitwiseXOR(F.col(f"{y}.parity")[k])) for k in range(PARITY_BITS // 64)]
+    differ = F.coalesce(reduce(add, bits), F.lit(0))
+    return (100 - percent) * (F.col(f"{x}.size") + F.col(f"{y}.size")) >= (100 + percent) * differ
+
+
 def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for each row of ``docs`` (doc_id,
     text; other columns are ignored).
@@ -197,8 +214,12 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
         .groupBy("node")
         .agg(F.count("*").alias("own"))
     )
-    sizes = pool.groupBy("node").agg(F.max("size").alias("size")).join(own, "node", "left")
-    sizes = sizes.select("node", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared"))
+    # a repeated doc_id may have several sets; no bound holds for these
+    nodes = pool.groupBy("node").agg(
+        F.min("size").alias("size"), F.max("size").alias("most"), F.any_value("parity").alias("parity"), F.count("*").alias("sets")
+    )
+    nodes = nodes.join(own, "node", "left").withColumn("own", F.when(F.col("sets") == 1, F.coalesce("own", F.lit(0))))
+    sizes = nodes.select("node", "size", (F.col("most") - F.coalesce("own", F.lit(0))).alias("shared"))
     members = staged(members.join(sizes, "node"), "buckets")
 
     leaders = members.groupBy("band").agg(
@@ -214,9 +235,10 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     split = labelled.groupBy("band").agg(
         F.min("component").alias("low"), F.max("component").alias("high")
     ).where("low < high")
-    rest = staged(labelled.join(split.select("band"), "band"), "buckets")
+    parity = nodes.select("node", F.when(F.col("sets") == 1, F.col("parity")).alias("parity"))
+    rest = staged(labelled.join(split.select("band"), "band").join(parity, "node"), "buckets")
     apart = rest.alias("x").join(rest.alias("y"), "band").where("x.node > y.node AND x.component != y.component")
-    apart = apart.where(_could_link("x", "y", percent))
+    apart = apart.where(_could_link("x", "y", percent) & _could_match("x", "y", percent))
     more = apart.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
     found = components(links.union(_links(more, pool, percent)))
 
