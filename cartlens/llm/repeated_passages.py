@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm.staging import staged
-from cartlens.llm.text import hash_words, offsets, split_words, text_slices, window_hashes
+from cartlens.llm.text import MIX, hash_words, mixed, offsets, split_words, text_slices, window_hashes
 
 WINDOW = 50
 # Every difference modulo 31 is a difference of two of these residues.
@@ -48,7 +48,10 @@ def _anchors(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _lists(at: np.ndarray, values: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """``values`` at ascending positions ``at`` as one list for each text."""
+    """The distinct ``values`` at ascending positions ``at`` as one list for each text."""
+    text = np.searchsorted(offsets(counts), at, side="right").astype(np.uint64)
+    first = np.sort(np.unique(values ^ mixed(text * MIX), return_index=True)[1])
+    at, values = at[first], values[first]
     bounds = np.searchsorted(at, offsets(counts)).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(bounds), pa.array(values.view(np.int64)))
 
