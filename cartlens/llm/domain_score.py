@@ -22,7 +22,7 @@ from cartlens.llm.text import offsets, split_words, text_slices
 # The models hold so many words and word pairs at most, the most frequent ones; other
 # words share one entry, other pairs are estimated from their second word.
 WORDS = 10_000
-PAIRS = 1_000_000
+PAIRS = 300_000
 PAIR_WEIGHT = 0.7
 SLICE_BYTES = 12 << 20
 
@@ -100,7 +100,7 @@ def fit_domain(docs: DataFrame, target: DataFrame) -> DomainModels:
     # the count from which on at most PAIRS pairs are left
     spread = pairs.groupBy("every").agg(F.count("*").alias("n")).orderBy(F.desc("every")).toPandas()
     fits = spread["every"][spread["n"].cumsum() <= PAIRS]
-    kept = pairs.where(F.col("every") >= (int(fits.min()) if len(fits) else 2**62)).toPandas().sort_values("pair")
+    kept = pairs.where(F.col("every") >= (int(fits.min()) if len(fits) else 2**62)).toArrow().to_pandas().sort_values("pair")
     if kept.empty:
         kept = kept.reindex([0]).fillna(-1)
     return DomainModels(
