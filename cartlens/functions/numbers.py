@@ -30,5 +30,7 @@ def parse_quantity(text: Column) -> Column:
 
 
 def money(price: Column) -> Column:
-    """Exact decimal of a double price; NaN, infinities and overflow give NULL."""
-    return price.try_cast(MONEY_TYPE)
+    """Exact decimal of a double price; NaN and infinities give NULL. A finite price that
+    does not fit raises an error in Spark's ANSI mode, the default."""
+    infinite = F.abs(price) == F.lit(float("inf"))
+    return F.when(~F.isnan(price) & ~infinite, price.cast(MONEY_TYPE))

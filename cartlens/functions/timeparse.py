@@ -20,7 +20,7 @@ STRICT_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 # T before the time; seconds and a fraction are optional; or a date alone.
 FLEXIBLE_LAYOUT = (
     r"^(\d{4})[-/](\d{1,2})[-/](\d{1,2})"
-    r"(?:[ T](\d{1,2}):(\d{2})(?::(\d{2})(\.\d+)?)?)?$"
+    r"(?:[ T](\d{1,2}):(\d{2})(?::(\d{2})(\.\d+)?)?)?\z"
 )
 
 

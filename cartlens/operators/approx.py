@@ -1,35 +1,30 @@
-"""Approximate reports: distinct shoppers by HyperLogLog++ sketches, and heavy
-purchase items by mergeable frequent-item summaries."""
+"""Approximate reports: distinct shoppers and heavy purchase items, by Spark's sketches."""
 
 from __future__ import annotations
 
 import math
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions import measures as M
 from cartlens.schema import BUY
 
-# Executors need not have this package installed: the per-partition pandas
-# functions of this module travel to them by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Relative standard deviation of the HyperLogLog++ sketches. The reports promise
-# at most 5% error per group; 1% standard error keeps that bound at five sigma,
-# and small groups are counted almost exactly by the sketch's sparse mode.
+# Relative standard deviation of the HyperLogLog++ sketch of the whole log.
 UV_RSD = 0.01
+# Theta sketches of groups keep 2**14 hashes: exact for smaller groups, 0.8% standard
+# error for larger ones.
+THETA_LOG_SIZE = 14
 
 
 def uv_estimate():
-    return F.approx_count_distinct("user_id", UV_RSD).cast("double")
+    """Estimated distinct shoppers of a group of any size."""
+    return F.theta_sketch_estimate(F.theta_sketch_agg("user_id", THETA_LOG_SIZE)).cast("double")
 
 
 def approx_uv_overall(clean: DataFrame) -> DataFrame:
-    return clean.agg(M.events().alias("total_events"), uv_estimate().alias("uv_estimate"))
+    estimate = F.approx_count_distinct("user_id", UV_RSD).cast("double")
+    return clean.agg(M.events().alias("total_events"), estimate.alias("uv_estimate"))
 
 
 def approx_uv_daily(clean: DataFrame) -> DataFrame:
@@ -56,67 +51,20 @@ def approx_uv_province(clean: DataFrame) -> DataFrame:
     )
 
 
-def _summary_size(share: float) -> int:
-    """Counters per partition summary so the merged error stays under share/10."""
-    return int(math.ceil(10.0 / share))
-
-
-def _frequent_items(k: int):
-    """Per-partition Misra-Gries summary with k counters, from exact local counts.
-
-    Each partition emits at most k (item, count - c_{k+1}) rows, where c_{k+1}
-    is its (k+1)-th largest count, plus one row carrying its number of rows.
-    Summing the summaries of all partitions undercounts any item by at most
-    (rows / (k + 1)).
-    """
-
-    def summarize(batches):
-        counts = None
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            vc = pdf["item_id"].value_counts(dropna=False)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or total == 0:
-            return
-        counts = counts.sort_values(ascending=False, kind="stable")
-        cut = float(counts.iloc[k]) if len(counts) > k else 0.0
-        kept = counts.iloc[:k] - cut
-        kept = kept[kept > 0]
-        yield pd.DataFrame(
-            {
-                "item_id": kept.index.astype(object),
-                "est": kept.values.astype("float64"),
-                "rows": 0,
-            }
-        )
-        yield pd.DataFrame({"item_id": [None], "est": [0.0], "rows": [total]})
-
-    return summarize
-
-
 def approx_heavy_items(clean: DataFrame, share: float = 0.01) -> DataFrame:
     """Items holding at least ``share`` of purchase rows, with estimated counts.
 
-    Memory per task is bounded by the partition's distinct items and the
-    shuffle carries at most k = ceil(10 / share) rows per partition. With B
-    purchase rows the estimate is below the true count by less than
-    share * B / 10, so every item at or above share * B passes the 0.9 * share * B
-    cut and nothing below share * B / 2 does.
+    One frequent-items sketch follows 35 / share items; its counts are off by less
+    than a tenth of ``share`` of the purchase rows, so every item at or above ``share``
+    passes the cut at 0.9 of it, and none below half of it does.
     """
     if not 0 < share <= 1:
         raise ValueError("share must be in (0, 1]")
-    k = _summary_size(share)
-    buys = clean.where(F.col("behavior") == BUY).select("item_id")
-    summaries = buys.mapInPandas(
-        _frequent_items(k), "item_id string, est double, rows long"
-    )
-    merged = summaries.groupBy("item_id").agg(
-        F.sum("est").alias("est"), F.sum("rows").alias("rows")
-    )
-    total = merged.where(F.col("rows") > 0).agg(F.sum("rows")).scalar()
+    top = F.expr(f"approx_top_k(item_id, {math.ceil(2 / share)}, {math.ceil(35 / share)})")
+    buys = clean.where(F.col("behavior") == BUY).agg(F.count(F.lit(1)).alias("total"), top.alias("top"))
     return (
-        merged.where((F.col("rows") == 0) & (F.col("est") >= total * (0.9 * share)) & (total > 0))
-        .select("item_id", F.col("est").alias("buy_rows_estimate"))
+        buys.select("total", F.inline("top"))
+        .where(F.col("count") >= F.col("total") * (0.9 * share))
+        .select(F.col("item").alias("item_id"), F.col("count").cast("double").alias("buy_rows_estimate"))
         .orderBy(F.desc("buy_rows_estimate"), F.asc("item_id"))
     )

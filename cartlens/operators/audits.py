@@ -72,7 +72,7 @@ def log_quality_summary(log: DataFrame) -> DataFrame:
         .groupBy("column_name", "pos", "value", "missing", "invalid")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return (
+    summary = (
         per_value.groupBy("column_name", "pos")
         .agg(
             F.sum("n").alias("total_rows"),
@@ -80,8 +80,15 @@ def log_quality_summary(log: DataFrame) -> DataFrame:
             F.sum(F.when(F.col("invalid"), F.col("n")).otherwise(0)).alias("invalid"),
             F.count_if(~F.col("missing")).alias("distinct_values"),
         )
+    )
+    # An empty log still has one row per column.
+    names = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("pos")) for i, c in enumerate(checks)])
+    columns = log.sparkSession.range(1).select(F.inline(names))
+    counts = ["total_rows", "missing", "invalid", "distinct_values"]
+    return (
+        columns.join(summary.drop("pos"), "column_name", "left")
         .orderBy("pos")
-        .select("column_name", "total_rows", "missing", "invalid", "distinct_values")
+        .select("column_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
     )
 
 

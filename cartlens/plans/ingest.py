@@ -72,7 +72,6 @@ def apply_deliveries(
         (
             rejected_records(records)
             .select(*QUARANTINE_COLUMNS, tag)
-            .coalesce(1)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("ingest_batch")

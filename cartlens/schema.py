@@ -53,5 +53,6 @@ STANDARD_REPORTS = ["overall", "daily", "category", "province", "hourly", "top_i
 DEFAULT_TOP_N = 10
 
 # Exact money type: unit prices are converted to this decimal before multiplying
-# and summing, so totals do not depend on partitioning or row order.
-MONEY_TYPE = T.DecimalType(20, 6)
+# and summing, so totals do not depend on partitioning or row order. Times an int it
+# fits decimal(38,9) exactly.
+MONEY_TYPE = T.DecimalType(27, 9)

@@ -31,7 +31,8 @@ def strip_line(line: Column) -> Column:
 
 # One CSV field after a comma: a quoted field (quotes doubled inside) that
 # ends at a comma or the end of the line, or else any run of non-commas.
-_CSV_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# Possessive, so long quoted fields need no stack.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
 
 
 def with_fields(df: DataFrame) -> DataFrame:
@@ -88,12 +89,10 @@ def scan_csv_fixed(log_lines: DataFrame) -> DataFrame:
 def headers(log_lines: DataFrame) -> DataFrame:
     """One row per file: the 1-based position of each log column in its header (0 if absent)."""
     head = _lines(log_lines).where(F.col("line_no") == 1)
-    text = F.regexp_replace(F.col("text"), f"^{_BOM}", "")
-    # Header names are plain words, so a comma split reads them.
-    names = F.split(text, ",")
+    head = with_fields(head.withColumn("text", F.regexp_replace(F.col("text"), f"^{_BOM}", "")))
     return head.select(
         "file_name",
-        *[F.array_position(names, c).cast("int").alias(f"pos_{c}") for c in LOG_COLUMNS],
+        *[F.array_position("fields", F.lit(c)).cast("int").alias(f"pos_{c}") for c in LOG_COLUMNS],
     )
 
 
@@ -118,7 +117,7 @@ def bind_by_header(
         c: F.when(F.col(f"pos_{c}") > 0, F.try_element_at(F.col("fields"), F.col(f"pos_{c}")))
         for c in LOG_COLUMNS
     }
-    carried = [c for c in heads.columns if c != "file_name" and not c.startswith("pos_")]
+    carried = [c for c in recs.columns if c not in ("file_name", "line_no", "text")]
     return joined.select(*carried, "file_name", "line_no", "text", *_typed(values, allow_nan))
 
 
@@ -147,7 +146,8 @@ def delivered_records(log_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     # The manifest side is small: counting it decides whether the per-file
     # header table (one row per delivered file) may be broadcast.
     small = files.count() <= MAX_BROADCAST_FILES
-    heads = headers(log_lines).join(F.broadcast(files) if small else files, "file_name", "inner")
-    recs = _records(_lines(log_lines))
-    bound = bind_by_header(recs, heads, allow_nan=False, how="inner", broadcast_heads=small)
+    lines = log_lines.join(F.broadcast(files) if small else files, "file_name")
+    # A delivered file without a header line keeps its records, with no field bound.
+    recs = _records(lines.select("batch_id", "file_name", "line_no", strip_line(F.col("line")).alias("text")))
+    bound = bind_by_header(recs, headers(lines), allow_nan=False, broadcast_heads=small)
     return bound.select("batch_id", "file_name", "line_no", F.col("text").alias("line"), *LOG_COLUMNS)

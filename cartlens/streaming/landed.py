@@ -81,7 +81,7 @@ def landed_ingest(spark, deliveries, log_lines, root) -> DataFrame:
 
 _DAILY_SUMS = ["events", "pv", "orders", "amount", "amount_n", "users"]
 _DAILY_SCHEMA = (
-    "event_date date, events long, pv long, orders long, amount decimal(38,6), "
+    "event_date date, events long, pv long, orders long, amount decimal(38,9), "
     "amount_n long, users long"
 )
 
@@ -114,7 +114,7 @@ def start_daily_refresh(
             F.count(F.lit(1)).alias("events"),
             F.count_if(M.is_pv()).alias("pv"),
             F.count_if(M.is_buy()).alias("orders"),
-            F.sum(M.amount()).cast("decimal(38,6)").alias("amount"),
+            F.sum(M.amount()).cast("decimal(38,9)").alias("amount"),
             F.count(M.amount()).alias("amount_n"),
         ).persist()
         try:
@@ -181,7 +181,7 @@ def incremental_daily_refresh(spark, deliveries, log_lines, root) -> DataFrame:
 
 _WINDOW_SUMS = ["pv", "orders", "amount", "amount_n", "kept", "dropped"]
 _WINDOW_SCHEMA = (
-    "window_start timestamp, pv long, orders long, amount decimal(38,6), amount_n long, "
+    "window_start timestamp, pv long, orders long, amount decimal(38,9), amount_n long, "
     "kept long, dropped long"
 )
 
@@ -236,7 +236,7 @@ def start_watermarked_windows(
             start.alias("window_start"),
             F.when(~late, M.is_pv()).otherwise(False).cast("long").alias("pv"),
             F.when(~late, M.is_buy()).otherwise(False).cast("long").alias("orders"),
-            F.when(~late, M.amount()).cast("decimal(38,6)").alias("amount"),
+            F.when(~late, M.amount()).cast("decimal(38,9)").alias("amount"),
             (F.when(~late, M.amount()).isNotNull()).cast("long").alias("amount_n"),
             (~late).cast("long").alias("kept"),
             late.cast("long").alias("dropped"),

@@ -38,7 +38,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _SUMS = ["events", "pv", "orders", "units", "units_n", "sales", "sales_n", "amount", "amount_n", "users"]
 _TOTALS_SCHEMA_TAIL = (
     "events long, pv long, orders long, units long, units_n long, sales long, sales_n long, "
-    "amount decimal(38,6), amount_n long, users long"
+    "amount decimal(38,9), amount_n long, users long"
 )
 
 
@@ -83,7 +83,7 @@ def _contributions(clean: DataFrame, spec: StreamSpec) -> DataFrame:
         F.col("quantity").isNotNull().cast("long").alias("units_n"),
         sales.cast("long").alias("sales"),
         sales.isNotNull().cast("long").alias("sales_n"),
-        amount.cast("decimal(38,6)").alias("amount"),
+        amount.cast("decimal(38,9)").alias("amount"),
         amount.isNotNull().cast("long").alias("amount_n"),
         F.lit(0).cast("long").alias("users"),
     )
@@ -97,7 +97,7 @@ def _contributions(clean: DataFrame, spec: StreamSpec) -> DataFrame:
         .select(
             *spec.keys,
             *zeros,
-            F.lit(0).cast("decimal(38,6)").alias("amount"),
+            F.lit(0).cast("decimal(38,9)").alias("amount"),
             F.lit(0).cast("long").alias("amount_n"),
             F.lit(1).cast("long").alias("users"),
         )
@@ -123,7 +123,7 @@ def _apply_batch(spec: StreamSpec, root: str):
         delta = _add(batch, spec.keys)
         prev = S.latest_before(spark, root, epoch)
         merged = delta if prev is None else S.read_version(spark, root, prev).unionByName(delta)
-        log.write(_add(merged, spec.keys).coalesce(1), epoch)
+        log.write(_add(merged, spec.keys), epoch)
 
     return apply
 

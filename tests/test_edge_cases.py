@@ -158,3 +158,36 @@ def test_csv_readers_bind_by_position_and_by_name(spark, tmp_path):
         ("u2", "2024-03-01 11:00:00"),
     ]
     assert prepare.clean_log(read_csv_fixed(spark, str(path))).count() == 0
+
+
+def test_prices_far_from_usual_ones_count_exactly(spark):
+    from cartlens.operators.prepare import clean_log
+    from cartlens.operators.reports import report_overall
+    from cartlens.schema import LOG_SCHEMA
+
+    row = lambda price, n: ("2024-03-01 10:00:00", "u", "i", "c", "buy", "p", price, n)
+    gmv = lambda rows: report_overall(clean_log(spark.createDataFrame(rows, LOG_SCHEMA))).first().gmv
+    assert gmv([row(1e14, 1), row(1.0, 1)]) == 1e14 + 1
+    assert gmv([row(0.0000004, 30_000)]) == 0.01
+
+
+def test_quality_summary_of_an_empty_log_has_all_columns(spark):
+    from cartlens.operators.audits import log_quality_summary
+    from cartlens.schema import LOG_COLUMNS, LOG_SCHEMA
+
+    rows = log_quality_summary(spark.createDataFrame([], LOG_SCHEMA)).collect()
+    assert [r.column_name for r in rows] == LOG_COLUMNS and {r.total_rows for r in rows} == {0}
+
+
+def test_flexible_times_end_with_the_text(spark):
+    from cartlens.functions.timeparse import flexible_timestamp
+
+    rows = spark.createDataFrame([("2024-03-01 10:00\n",), ("2024/3/1",)], "t string")
+    assert [r[0] is None for r in rows.select(flexible_timestamp("t")).collect()] == [True, False]
+
+
+def test_small_groups_have_exact_estimates(spark):
+    from cartlens.operators.approx import uv_estimate
+
+    users = spark.range(60_000).selectExpr("id % 5000 AS g", "cast(id AS string) AS user_id")
+    assert {r.n for r in users.groupBy("g").agg(uv_estimate().alias("n")).collect()} == {12.0}

@@ -120,3 +120,29 @@ def test_reconcile(manifest, lines):
     assert (got["c.csv"].deliveries, got["c.csv"].declared_rows, got["c.csv"].status) == (2, None, "unknown")
     assert got["d.csv"].status == "missing" and got["d.csv"].actual_rows is None
     assert got["b.csv"].status == "ok"
+
+
+def test_every_delivered_line_is_accepted_or_quarantined_once(spark, tmp_path):
+    from cartlens.plans.ingest import IngestPaths, ingest_landed_csv, read_quarantine
+
+    names = "event_time,user_id,item_id,category,behavior,province,price,quantity"
+    row = "2024-03-01 10:00:00,u1,i1,Books,buy,P,1.50,2"
+    long = "x" * 300_000 + '""' * 50_000
+    # made-up files: one without a header line, one with quoted names, one with a long quoted field
+    lines = [
+        ("a", 2, row),
+        ("b", 1, ",".join(f'"{c}"' for c in reversed(names.split(",")))),
+        ("b", 2, ",".join(reversed(row.split(",")))),
+        ("c", 1, names),
+        ("c", 2, row.replace("Books", f'"{long}"')),
+        ("c", 3, "short"),
+    ]
+    lines = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    files = [(k, f, "c1", None, 1) for k, f in enumerate("abc")]
+    schema = "batch_id long, file_name string, collector string, landed_at timestamp, declared_rows long"
+    root = str(tmp_path / "landed")
+    accepted = ingest_landed_csv(spark, lines, spark.createDataFrame(files, schema), root).collect()
+    rejected = read_quarantine(spark, IngestPaths(root)).collect()
+    assert {(r.file_name, r.line_no, r.pay_amount) for r in accepted} == {("b", 2, 3.0), ("c", 2, 3.0)}
+    assert max(len(r.category) for r in accepted) == 350_000
+    assert {(r.file_name, r.line_no) for r in rejected} == {("a", 2), ("c", 3)}
