@@ -13,11 +13,14 @@ holds two Parquet tables:
 
 from __future__ import annotations
 
+import codecs
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,33 +108,74 @@ def unpack(bits: bytes, checkpoints: np.ndarray, total: int, table: np.ndarray)
     return ids.ravel()[:total]
 
 
+class WordEncoder:
+    """Encodes distinct units of text with a byte-level BPE definition of the tokenizers
+    library. A unit that is a single word goes straight to the library's merge model,
+    which takes a third of the time of a whole encoding."""
+
+    # One match of the byte-level split: letters after at most one space, or marks.
+    WORD = regex.compile(r" ?\p{L}+|[!-/:-@\[-`{-~]+")
+
+    def __init__(self, definition: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer, models, pre_tokenizers
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        split = self.tokenizer.pre_tokenizer
+        if not (
+            isinstance(self.tokenizer.model, models.BPE)
+            and isinstance(split, pre_tokenizers.ByteLevel)
+            and split.use_regex
+            and not split.add_prefix_space
+            and self.tokenizer.normalizer is None
+        ):
+            raise ValueError("the tokenizer must be a byte-level BPE with its standard split and no normalizer")
+        # The model writes printable Latin-1 bytes as themselves and all others, in
+        # order, as the characters from 256 on.
+        shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        other = iter(range(256, 512))
+        self.letters = "".join(chr(b if b in shown else next(other)) for b in range(256))
+
+    def encode(self, units: list[bytes]) -> list[list[int]]:
+        """The token ids of each unit."""
+        tokenize, letters, word = self.tokenizer.model.tokenize, self.letters, self.WORD
+        found: list[list[int]] = [[]] * len(units)
+        rest, texts = [], []
+        for k, unit in enumerate(units):
+            text = unit.decode("utf-8", "replace")
+            if word.fullmatch(text):
+                found[k] = [t.id for t in tokenize(codecs.charmap_decode(unit, "strict", letters)[0])]
+            else:
+                rest.append(k)
+                texts.append(text)
+        for k, encoding in zip(rest, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            found[k] = encoding.ids
+        return found
+
+
 def _tokenized(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     """Ids of each document in order; ``before`` counts the ids before it in its part."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        encoder = WordEncoder(shared.value)
+        small = max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 65536
         known: dict[bytes, int] = {}
         flat, bounds, before = np.zeros(0, np.uint32), np.zeros(1, np.int64), 0
         for batch in text_slices(batches, max_bytes=SLICE_BYTES):
-            units, order, counts = text_units(batch.column("text"))
+            units, order, counts = text_units(batch.column("text"), marks=True)
             new = [u for u in units if u not in known]
             known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
-            texts = [u.decode("utf-8", "replace") for u in new]
-            found = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            found = encoder.encode(new)
             sizes = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.concatenate((flat, np.fromiter((i for ids in found for i in ids), np.uint32, sizes.sum())))
+            flat = np.concatenate((flat, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())))
             bounds = np.concatenate((bounds, bounds[-1] + np.cumsum(sizes)))
             numbers = np.fromiter(map(known.__getitem__, units), np.int64, len(units))
             ids, starts = gather(flat, bounds, numbers[order] if len(order) else order)
             starts = starts[offsets(counts)]
             rows = [np.append(ids[a:b], np.uint32(end_id)) for a, b in zip(starts[:-1], starts[1:], strict=True)]
             sizes = np.array([len(r) for r in rows])
-            small = max(tokenizer.get_vocab_size(), end_id + 1) <= 65536
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.full(len(rows), TaskContext.get().partitionId()), pa.int32()),
@@ -164,8 +208,8 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def write_tokens(docs: DataFrame, tokenizer_json: str, path: str, end_id: int = 0) -> None:
-    """Tokenise ``docs`` (doc_id, text; other columns are ignored) with a tokenizers JSON
-    definition, without special tokens, end each document with ``end_id``, and write all
+    """Tokenise ``docs`` (doc_id, text; other columns are ignored) with a byte-level BPE
+    definition in the tokenizers library's JSON, without special tokens, end each document with ``end_id``, and write all
     ids to ``path`` in ascending doc_id order. NULL texts are empty; rows without a
     doc_id come first; rows that repeat one are written each."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

@@ -15,11 +15,18 @@ SPACE[list(b" \t\n\v\f\r")] = True
 # First bytes of the three-byte characters among which other white space is found.
 WIDE = np.zeros(256, bool)
 WIDE[[0xE1, 0xE2, 0xE3]] = True
+# ASCII letters and ASCII marks; the apostrophe is neither, as it begins contractions.
+LETTER, MARK = np.zeros(256, bool), np.zeros(256, bool)
+LETTER[65:91] = LETTER[97:123] = True
+MARK[33:127] = True
+MARK[[39, *range(48, 58)]] = False
+MARK &= ~LETTER
 
 
-def text_units(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+def text_units(texts: pa.Array, marks: bool = False) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """Distinct units, the number of each unit of all texts in a row, and the number of
-    units of each text."""
+    units of each text. With ``marks``, units are also cut between letters and marks,
+    for tokenisers that never join the two."""
     data, starts = flat_bytes(texts)
     if not len(data):
         return [], np.zeros(0, np.int64), np.zeros(len(texts), np.int64)
@@ -30,6 +37,9 @@ def text_units(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     wide, narrow = WIDE[data], data == 0xC2
     first[3:-1] &= ~wide[:-3]
     first[2:-1] &= ~narrow[:-2]
+    if marks:
+        letter, mark = LETTER[data], MARK[data]
+        first[1:-1] |= (letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])
     first[starts] = True
     cuts = np.flatnonzero(first)
     units = pa.Array.from_buffers(

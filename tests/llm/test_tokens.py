@@ -8,7 +8,8 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from cartlens.llm.bpe import SPLIT, MergeReplay, bpe_decode, bpe_encode, encode_texts, read_ranks
-from cartlens.llm.token_files import LONGEST, canonical_codes, code_lengths, pack, read_tokens, unpack, write_tokens
+from cartlens.llm.token_files import LONGEST, WordEncoder, canonical_codes, code_lengths, pack, read_tokens, unpack, write_tokens
+from cartlens.llm.units import text_units
 
 from . import brute
 
@@ -31,6 +32,20 @@ def test_merge_replay_equals_tiktoken():
     assert [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:], strict=True)] == want
 
 
+def test_word_encoder_equals_whole_encodings():
+    rng = random.Random(6)
+    letters = "aaabT \n\t'slé\xa0\u3000-.,_1½²🙂\x1f日ªʰ\u0301"
+    texts = ["".join(rng.choices(letters, k=rng.randint(0, 50))) for _ in range(3000)]
+    texts += ["they'll don't I'M it.'s a'.s", "<|endoftext|>", "x,y;z 1,2 (a) [b] {c} `d` ~e^", ""]
+    with open(os.path.join(FOLDER, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    units, order, counts = text_units(pa.array(texts), marks=True)
+    ids = encoder.encode(units)
+    ends = np.cumsum(counts)
+    got = [[i for u in order[end - n : end] for i in ids[u]] for end, n in zip(ends, counts, strict=True)]
+    assert got == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_round_trip_of_odd_rows(spark):
     rows = brute.odd_rows()
     docs = spark.createDataFrame(rows, brute.SCHEMA)
