@@ -73,58 +73,25 @@ def strict_hour(text) -> Column:
     )
 
 
-def _flex_part(text: Column, idx: int) -> Column:
-    return F.regexp_extract(F.trim(text), FLEXIBLE_LAYOUT, idx)
-
-
-def _flex_fields(text) -> dict[str, Column]:
-    t = _col(text)
-    ok = F.trim(t).rlike(FLEXIBLE_LAYOUT)
-
-    def num(i, default="0"):
-        part = _flex_part(t, i)
-        return F.when(part == "", F.lit(default)).otherwise(part).cast("int")
-
-    frac = _flex_part(t, 7)
-    seconds = (
-        F.concat(
-            F.when(_flex_part(t, 6) == "", F.lit("0")).otherwise(_flex_part(t, 6)),
-            # Microsecond precision, like Spark timestamps.
-            F.substring(frac, 1, 7),
-        ).cast("decimal(16,6)")
-    )
-    # make_timestamp would roll a 60th second into the next minute; reject it.
-    ok = ok & (num(5) < 60) & (seconds < 60)
-    return {
-        "ok": ok,
-        "year": num(1),
-        "month": num(2),
-        "day": num(3),
-        "hour": num(4),
-        "minute": num(5),
-        "second": seconds,
-    }
+def _dashed(text: Column) -> Column:
+    """Text of an accepted layout as Spark's cast reads it: dashes, and a space before
+    the time."""
+    return F.translate(F.trim(text), "/T", "- ")
 
 
 def flexible_timestamp(text) -> Column:
     """Timestamp of text in any accepted layout, else NULL."""
-    f = _flex_fields(text)
-    return F.when(
-        f["ok"],
-        F.try_make_timestamp(
-            f["year"], f["month"], f["day"], f["hour"], f["minute"], f["second"]
-        ),
-    )
+    t = _col(text)
+    return F.when(F.trim(t).rlike(FLEXIBLE_LAYOUT), _dashed(t).try_cast("timestamp"))
 
 
-def flexible_date(text) -> Column:
-    f = _flex_fields(text)
-    return F.when(
-        flexible_timestamp(text).isNotNull(),
-        F.make_date(f["year"], f["month"], f["day"]),
-    )
+def written_date(text) -> Column:
+    """Calendar day written in text that flexible_timestamp() accepts."""
+    return F.substring_index(_dashed(_col(text)), " ", 1).try_cast("date")
 
 
-def flexible_hour(text) -> Column:
-    f = _flex_fields(text)
-    return F.when(flexible_timestamp(text).isNotNull(), f["hour"])
+def written_hour(text) -> Column:
+    """Hour of day written in text that flexible_timestamp() accepts; 0 for a date alone."""
+    t = _dashed(_col(text))
+    time = F.substring_index(F.substring_index(t, " ", -1), ":", 1)
+    return F.when(F.instr(t, " ") > 0, time.try_cast("int")).otherwise(0)

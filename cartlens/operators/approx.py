@@ -51,6 +51,10 @@ def approx_uv_province(clean: DataFrame) -> DataFrame:
     )
 
 
+def approx_uv_daily_province(clean: DataFrame) -> DataFrame:
+    return clean.groupBy("event_date", "province").agg(uv_estimate().alias("uv_estimate")).orderBy("event_date", "province")
+
+
 def approx_heavy_items(clean: DataFrame, share: float = 0.01) -> DataFrame:
     """Items holding at least ``share`` of purchase rows, with estimated counts.
 

@@ -61,27 +61,19 @@ def with_derived(log: DataFrame, flexible: bool = False, keep: tuple = ()) -> Da
     parsed once into a column and the date and hour are read from it, so the
     parse is not repeated per derived column.
     """
+    parse = tp.flexible_timestamp if flexible else tp.strict_timestamp
+    parsed = log.select(*keep, *LOG_COLUMNS, parse("event_time").alias("event_ts"))
     if flexible:
-        parsed = log.select(
-            *keep, *LOG_COLUMNS,
-            tp.flexible_timestamp("event_time").alias("event_ts"),
-            tp.flexible_date("event_time").alias("_day"),
-            tp.flexible_hour("event_time").alias("_hour"),
-        )
-        day, hour = F.col("_day"), F.col("_hour")
+        day, hour = tp.written_date("event_time"), tp.written_hour("event_time")
     else:
-        parsed = log.select(
-            *keep, *LOG_COLUMNS, tp.strict_timestamp("event_time").alias("event_ts")
-        )
-        ok = F.col("event_ts").isNotNull()
-        day = F.when(ok, F.to_date(F.substring("event_time", 1, 10)))
-        hour = F.when(ok, F.substring("event_time", 12, 2).cast("int"))
+        day, hour = F.to_date(F.substring("event_time", 1, 10)), F.substring("event_time", 12, 2).cast("int")
+    ok = F.col("event_ts").isNotNull()
     return parsed.select(
         *keep,
         *LOG_COLUMNS,
         "event_ts",
-        day.alias("event_date"),
-        hour.alias("event_hour"),
+        F.when(ok, day).alias("event_date"),
+        F.when(ok, hour).alias("event_hour"),
         pay_amount().alias("pay_amount"),
     )
 

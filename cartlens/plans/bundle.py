@@ -16,26 +16,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.operators import reports as R
-from cartlens.runtime import shared_dir, work_dir
+from cartlens.runtime import work_dir
 from cartlens.schema import DEFAULT_TOP_N, STANDARD_REPORTS
 
+
 def build_reports(
     clean: DataFrame,
     top_n: int = DEFAULT_TOP_N,
     names: list[str] | None = None,
     zero_rate: float | None = None,
     extra: dict | None = None,
+    stored: bool = True,
 ) -> dict[str, DataFrame]:
     """Build the named reports (default: the six standard ones), each fixed once built.
 
     ``extra`` maps further report names to functions of the cleaned log; they
-    are built and written the same way.
+    are built and written the same way. Without ``stored`` nothing is written: the
+    reports are cached in the session instead.
     """
     R.check_top_n(top_n)
     spark = clean.sparkSession
-    shared_dir(spark)
     wanted = names or STANDARD_REPORTS
-    folder = work_dir(spark, "reports")
+    folder = work_dir(spark, "reports") if stored else None
+
+    def fixed(report: DataFrame, name: str) -> DataFrame:
+        return materialize(report, f"{folder}/{name}") if stored else report.persist()
+
     from_grains = {
         "overall": lambda g: R.overall_from_grains(g, zero_rate=zero_rate),
         "daily": R.daily_from_grains,
@@ -45,7 +51,7 @@ def build_reports(
     }
     out = {}
     if any(n in from_grains for n in wanted):
-        grains = materialize(R.reports_grouping_sets(clean), f"{folder}/grains")
+        grains = fixed(R.reports_grouping_sets(clean), "grains")
         # Derived reports are small deterministic functions of the written
         # grains, so every reader derives the same rows without another write.
         for n in wanted:
@@ -53,9 +59,9 @@ def build_reports(
                 out[n] = from_grains[n](grains)
     for n in wanted:
         if n == "top_items":
-            out[n] = materialize(R.report_top_items(clean, top_n), f"{folder}/{n}")
+            out[n] = fixed(R.report_top_items(clean, top_n), n)
         elif n in (extra or {}):
-            out[n] = materialize(extra[n](clean), f"{folder}/{n}")
+            out[n] = fixed(extra[n](clean), n)
     return {n: out[n] for n in wanted}
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.operators import approx, audits, charts, localize, prepare, profiles
+from cartlens.operators import approx, audits, charts, prepare, profiles, shoppers
 from cartlens.operators import reports as R
 from cartlens.sources.tables import read_behavior_log
 
@@ -60,10 +60,6 @@ def decode_behavior(spark, data_dir):
     return prepare.decode_behavior(_clean(spark, data_dir))
 
 
-def localize_headers(spark, data_dir):
-    return localize.header_table(spark)
-
-
 # Reports --------------------------------------------------------------------
 
 def report_overall(spark, data_dir):
@@ -170,6 +166,32 @@ def log_quality_summary(spark, data_dir):
     return audits.log_quality_summary(read_behavior_log(spark, data_dir))
 
 
+# Shoppers through time --------------------------------------------------------
+
+def report_conversion_funnel_daily(spark, data_dir):
+    return shoppers.conversion_funnel_daily(_clean(spark, data_dir))
+
+
+def report_repeat_buyers(spark, data_dir):
+    return shoppers.repeat_buyers(_clean(spark, data_dir))
+
+
+def report_price_bands(spark, data_dir):
+    return shoppers.price_bands(_clean(spark, data_dir))
+
+
+def abandoned_carts(spark, data_dir):
+    return shoppers.abandoned_carts(_clean(spark, data_dir))
+
+
+def cohort_retention(spark, data_dir):
+    return shoppers.cohort_retention(_clean(spark, data_dir))
+
+
+def sessionize_log(spark, data_dir, gap_minutes: float = 30):
+    return shoppers.sessionize_log(_clean(spark, data_dir), gap_minutes)
+
+
 # Approximate reports ----------------------------------------------------------
 
 def approx_uv_overall(spark, data_dir):
@@ -188,6 +210,10 @@ def approx_uv_province(spark, data_dir):
     return approx.approx_uv_province(_clean(spark, data_dir))
 
 
+def approx_uv_daily_province(spark, data_dir):
+    return approx.approx_uv_daily_province(_clean(spark, data_dir))
+
+
 def approx_heavy_items(spark, data_dir, share: float = 0.01):
     return approx.approx_heavy_items(_clean(spark, data_dir), share)
 
@@ -221,6 +247,12 @@ def reconcile_deliveries(spark, data_dir):
     return reconcile(manifest, lines)
 
 
+def arrival_completeness(spark, data_dir):
+    from cartlens.operators.arrivals import arrival_completeness as arrivals
+
+    return arrivals(*_landed(spark, data_dir))
+
+
 def ingest_landed_csv(spark, data_dir, root: str | None = None):
     """Ingest every delivered file into a fresh table under the shared folder."""
     from cartlens.plans.ingest import ingest_landed_csv as ingest
@@ -331,6 +363,14 @@ def sink_csv_localized(spark, data_dir, root: str | None = None):
     return sink_jobs.sink_csv_localized(spark, _clean(spark, data_dir), f"{root}/tables", f"{root}/charts")
 
 
+def localize_headers(spark, data_dir, root: str | None = None):
+    from cartlens.plans import sink_jobs
+    from cartlens.runtime import work_dir
+
+    root = root or work_dir(spark, "localize_headers")
+    return sink_jobs.localized_columns(spark, _clean(spark, data_dir), f"{root}/tables", f"{root}/charts")
+
+
 def buy_propensity_model(spark, data_dir):
     from cartlens.operators.propensity import buy_propensity_model as model
     from cartlens.runtime import shared_dir

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,10 +50,25 @@ def read_csv_fixed(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
     """CSV files bound by header name, any column order; missing columns are NULL.
 
-    All fields are read as text and typed with the log's number rules, so the
-    result matches the fixed-schema reader column for column.
+    Files of one folder may differ in their columns: those with the same header line are
+    read together. All fields are read as text and typed with the log's number rules, so
+    the result matches the fixed-schema reader column for column.
     """
-    raw = spark.read.option("header", True).option("escape", '"').csv(path)
+    # The first line of a file is the first one of the block at its beginning.
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"),
+        F.col("_metadata.file_block_start").alias("block"),
+    )
+    first = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    groups = first.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
+    if len(groups) < 2:
+        return _bound_by_header(spark, path)
+    return reduce(DataFrame.unionByName, [_bound_by_header(spark, g.files) for g in groups])
+
+
+def _bound_by_header(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The log columns of CSV files that share one header line."""
+    raw = spark.read.option("header", True).option("escape", '"').csv(paths)
     cols = []
     for field in LOG_SCHEMA.fields:
         if field.name not in raw.columns:

@@ -3,6 +3,7 @@
 import pytest
 
 from cartlens.operators import duckdb_sql as S
+from cartlens.operators import shoppers as V
 from cartlens.plans import queries as Q
 from tests.sqlcheck import assert_same, duck_rows
 
@@ -43,6 +44,12 @@ CASES = [
     ("unknown_behavior_codes", S.UNKNOWN_BEHAVIOR_CODES_SQL, True),
     ("duplicate_event_audit", S.DUPLICATE_EVENT_AUDIT_SQL, False),
     ("log_quality_summary", S.LOG_QUALITY_SUMMARY_SQL, True),
+    ("report_conversion_funnel_daily", V.CONVERSION_FUNNEL_DAILY_SQL, True),
+    ("report_repeat_buyers", V.REPEAT_BUYERS_SQL, False),
+    ("report_price_bands", V.PRICE_BANDS_SQL, False),
+    ("abandoned_carts", V.ABANDONED_CARTS_SQL, False),
+    ("cohort_retention", V.COHORT_RETENTION_SQL, True),
+    ("sessionize_log", V.SESSIONIZE_LOG_SQL, False),
 ]
 
 
