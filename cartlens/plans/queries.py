@@ -373,7 +373,5 @@ def localize_headers(spark, data_dir, root: str | None = None):
 
 def buy_propensity_model(spark, data_dir):
     from cartlens.operators.propensity import buy_propensity_model as model
-    from cartlens.runtime import shared_dir
 
-    shared_dir(spark)
     return model(_clean(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.schema import BUY, CLEAN_COLUMNS
@@ -27,16 +27,16 @@ def write_by_date(df: DataFrame, path: str, extra_partitions: tuple = ()) -> Non
 def store_clean_log(spark: SparkSession, clean: DataFrame, path: str) -> DataFrame:
     """Write the cleaned log partitioned by event_date, replacing only its dates.
 
-    Returns one row per date written, counted from the table afterwards. The dates are
-    noted during the write, so the log is read once and only their partitions are counted.
+    Returns one row per date written, counted from the table afterwards. Only the
+    partitions of those dates are read for it.
     """
     clean = clean.select(*CLEAN_COLUMNS)
-    seen = Observation()
-    write_by_date(clean.observe(seen, F.collect_set("event_date").alias("dates")), path)
+    dates = [r.event_date for r in clean.select("event_date").distinct().collect()]
+    write_by_date(clean, path)
     return (
         spark.read.schema(clean.schema)
         .parquet(path)
-        .where(F.col("event_date").isin(list(seen.get["dates"])))
+        .where(F.col("event_date").isin(dates))
         .groupBy("event_date")
         .agg(
             F.count(F.lit(1)).alias("row_count"),

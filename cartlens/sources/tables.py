@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +64,7 @@ def read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
     groups = first.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
     if len(groups) < 2:
         return _bound_by_header(spark, path)
-    return reduce(DataFrame.unionByName, [_bound_by_header(spark, g.files) for g in groups])
+    return reduce(DataFrame.unionByName, [_bound_by_header(spark, [unquote(f) for f in g.files]) for g in groups])
 
 
 def _bound_by_header(spark: SparkSession, paths: str | list[str]) -> DataFrame:

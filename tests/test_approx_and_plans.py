@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlens.operators import approx, audits, profiles, reports as R
-from cartlens.operators.prepare import clean_log
-from cartlens.operators.propensity import holdout_auc, shopper_features
+from cartlens.operators.prepare import clean_log, enrich_log
+from cartlens.operators.propensity import buy_propensity_model, holdout_auc, shopper_features, time_split
 from cartlens.schema import LOG_SCHEMA
 from cartlens.sources.tables import read_behavior_log
 
@@ -71,10 +71,22 @@ def test_heavy_items_on_many_small_partitions(spark):
 
 
 def test_propensity_beats_chance(clean):
-    auc = holdout_auc(shopper_features(clean))
+    first, cutoff, _ = time_split(clean)
+    auc = holdout_auc(shopper_features(clean, first, cutoff).where("active"))
     assert auc > 0.6
 
 
+def test_propensity_learns_only_from_days_before_the_cutoff(clean):
+    first, cutoff, _ = time_split(clean)
+    names = ["user_id", "pv", "fav", "cart"]
+    whole = shopper_features(clean, first, cutoff).where("active").select(names)
+    past = shopper_features(clean.where(F.col("event_date") < cutoff), first, cutoff).select(names)
+    assert whole.exceptAll(past).isEmpty() and past.exceptAll(whole).isEmpty()
+    scores = buy_propensity_model(clean)
+    assert scores.count() == clean.select("user_id").distinct().count()
+    assert scores.where("buy_probability BETWEEN 0 AND 1").count() == scores.count()
+
+
 def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -103,3 +115,15 @@ def test_scan_prunes_columns(spark, data_root):
     assert "ReadSchema" in text
     # Every column is read for the completeness filter, but nothing beyond the log.
     assert "PushedFilters: [IsNotNull(user_id)" in text or "IsNotNull(user_id)" in text
+
+
+def test_daily_province_estimates_hold_for_small_groups(clean):
+    exact = clean.groupBy("event_date", "province").agg(F.count_distinct("user_id").alias("uv"))
+    both = approx.approx_uv_daily_province(clean).join(exact, ["event_date", "province"])
+    assert both.count() == exact.count()
+    assert both.where("abs(uv_estimate - uv) > 0.05 * uv").isEmpty()
+
+
+def test_lenient_times_need_one_pattern(spark, data_root):
+    log = read_behavior_log(spark, os.path.join(data_root, "sf0.001"))
+    assert plan(enrich_log(log)).count("RLIKE") <= 2
