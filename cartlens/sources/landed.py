@@ -144,9 +144,11 @@ def delivered_records(log_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """
     files = deliveries.select("file_name", "batch_id")
     # The manifest side is small: counting it decides whether the per-file
-    # header table (one row per delivered file) may be broadcast.
-    small = files.count() <= MAX_BROADCAST_FILES
-    lines = log_lines.join(F.broadcast(files) if small else files, "file_name")
+    # header table (one row per delivered file) may be broadcast. The range of its names
+    # reaches the Parquet scan; paths begin with a date, so a batch reads few row groups.
+    n, first, last = files.agg(F.count("*"), F.min("file_name"), F.max("file_name")).first()
+    small = n <= MAX_BROADCAST_FILES
+    lines = log_lines.where(F.col("file_name").between(F.lit(first), F.lit(last))).join(F.broadcast(files) if small else files, "file_name")
     # A delivered file without a header line keeps its records, with no field bound.
     recs = _records(lines.select("batch_id", "file_name", "line_no", strip_line(F.col("line")).alias("text")))
     bound = bind_by_header(recs, headers(lines), allow_nan=False, broadcast_heads=small)

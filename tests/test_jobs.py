@@ -10,7 +10,8 @@ from cartlens.operators.prepare import clean_log
 from cartlens.plans import queries as Q
 from cartlens.plans.storage import read_clean_table, store_clean_log
 from cartlens.schema import LOG_SCHEMA
-from cartlens.sources.tables import read_behavior_log, read_csv_by_header, read_landing_files
+from cartlens.sources.landed import delivered_records, first_deliveries
+from cartlens.sources.tables import read_behavior_log, read_csv_by_header, read_landing_files, read_log_lines
 
 
 def same(a, b):
@@ -71,3 +72,12 @@ def test_arrivals_count_every_accepted_record(spark, data_root):
     assert {(r.event_date, r.delay_days): r.records for r in got} == want
     last = {r.event_date: r.landed_share for r in got}
     assert set(last.values()) == {1.0}
+
+
+def test_a_batch_reads_only_its_range_of_files(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    batch = first_deliveries(read_landing_files(spark, data_dir)).orderBy("batch_id").limit(3)
+    records = delivered_records(read_log_lines(spark, data_dir), batch)
+    assert "GreaterThanOrEqual(file_name" in records._jdf.queryExecution().executedPlan().toString()
+    assert records.select("file_name").distinct().count() <= 3
+    assert delivered_records(read_log_lines(spark, data_dir), batch.limit(0)).isEmpty()
