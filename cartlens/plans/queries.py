@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.operators import approx, audits, charts, prepare, profiles, shoppers
+from cartlens.operators import approx, audits, baskets, charts, conform, prepare, profiles, shoppers
 from cartlens.operators import reports as R
 from cartlens.sources.tables import read_behavior_log
 
@@ -192,6 +192,14 @@ def sessionize_log(spark, data_dir, gap_minutes: float = 30):
     return shoppers.sessionize_log(_clean(spark, data_dir), gap_minutes)
 
 
+def items_bought_together(spark, data_dir, min_buyers: int = 2):
+    return baskets.items_bought_together(_clean(spark, data_dir), min_buyers)
+
+
+def conform_log(spark, data_dir):
+    return conform.conform_log(read_behavior_log(spark, data_dir))
+
+
 # Approximate reports ----------------------------------------------------------
 
 def approx_uv_overall(spark, data_dir):

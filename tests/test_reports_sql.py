@@ -4,6 +4,8 @@ import pytest
 
 from cartlens.operators import duckdb_sql as S
 from cartlens.operators import shoppers as V
+from cartlens.operators.baskets import ITEMS_BOUGHT_TOGETHER_SQL
+from cartlens.operators.conform import CONFORM_LOG_SQL
 from cartlens.plans import queries as Q
 from tests.sqlcheck import assert_same, duck_rows
 
@@ -50,6 +52,8 @@ CASES = [
     ("abandoned_carts", V.ABANDONED_CARTS_SQL, False),
     ("cohort_retention", V.COHORT_RETENTION_SQL, True),
     ("sessionize_log", V.SESSIONIZE_LOG_SQL, False),
+    ("items_bought_together", ITEMS_BOUGHT_TOGETHER_SQL, False),
+    ("conform_log", CONFORM_LOG_SQL, False),
 ]
 
 
