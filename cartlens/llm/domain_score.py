@@ -2,7 +2,8 @@
 
 Two bigram models, one of the target documents and one of all documents, share one
 vocabulary and one way of smoothing. A document's score is how many nats per word the
-target model saves against the background model.
+target model saves against the background model. Every word and every pair of words
+counts, however rare; the counts are tables, in which words stand as 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -12,120 +13,96 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm.staging import staged
-from cartlens.llm.text import offsets, split_words, text_slices
+from cartlens.llm.text import hash_words, offsets, split_words, text_slices
 
-# The models hold so many words and word pairs at most, the most frequent ones; other
-# words share one entry, other pairs are estimated from their second word.
-WORDS = 10_000
-PAIRS = 300_000
 PAIR_WEIGHT = 0.7
-SLICE_BYTES = 12 << 20
+START = 0  # stands before the first word of a text
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, max_bytes=SLICE_BYTES):
-        coded = split_words(batch.column("text"), lower=True)[0].dictionary_encode()
-        counts = np.bincount(coded.indices.to_numpy(), minlength=len(coded.dictionary))
-        yield pa.RecordBatch.from_arrays([coded.dictionary.cast(pa.string()), pa.array(counts)], ["word", "n"])
+def _rows(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
-def _pairs(texts: pa.Array, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each word with the one before it as one number, and the words of each text. A
-    text's first word follows the number len(words) + 1, unknown words are len(words)."""
-    found, counts = split_words(texts, lower=True)
-    coded = found.dictionary_encode()
-    known = pc.fill_null(pc.index_in(coded.dictionary, value_set=words), len(words)).to_numpy(zero_copy_only=False)
-    ids = known.astype(np.int64)[coded.indices.to_numpy()] if len(found) else np.zeros(0, np.int64)
-    before = np.concatenate(([0], ids))[: len(ids)]
-    before[offsets(counts)[:-1][counts > 0]] = len(words) + 1
-    return before * (len(words) + 2) + ids, counts
+def _pairs(docs: DataFrame) -> DataFrame:
+    """Each word of each ``text`` as ``second``, with the word before it as ``first`` and
+    the other columns of its row."""
+    others = [c for c in docs.columns if c != "text"]
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words, counts = split_words(batch.column("text"), lower=True)
+            second = hash_words(words).view(np.int64)
+            first = np.concatenate(([START], second))[: len(second)]
+            first[offsets(counts)[:-1][counts > 0]] = START
+            rows = pa.array(np.repeat(np.arange(len(counts)), counts))
+            columns = [*(batch.column(c).take(rows) for c in others), pa.array(first), pa.array(second)]
+            yield pa.RecordBatch.from_arrays(columns, [*others, "first", "second"])
+
+    schema = "".join(f"{c} {docs.schema[c].dataType.simpleString()}, " for c in others)
+    return docs.mapInArrow(pairs, f"{schema}first long, second long")
 
 
 @dataclass(frozen=True)
 class DomainModels:
-    """Vocabulary, known pairs in order, and counts of both models: of each pair, of each
-    word, and of each word as the first of a pair. Row 0 is the target's."""
-
-    words: list[str]
-    pairs: np.ndarray
-    pair_counts: np.ndarray
-    word_counts: np.ndarray
-    first_counts: np.ndarray
-
-    def losses(self, pairs: np.ndarray) -> np.ndarray:
-        """Nats that each model needs for the second word of each pair."""
-        size = len(self.words) + 2
-        first, second = np.divmod(pairs, size)
-        out = np.empty((2, len(pairs)))
-        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-        known = self.pairs[at] == pairs
-        for k in range(2):
-            word = (self.word_counts[k] + 1) / (self.word_counts[k].sum() + size)
-            pair = np.where(known, self.pair_counts[k][at], 0) / np.maximum(self.first_counts[k][first], 1)
-            out[k] = -np.log(PAIR_WEIGHT * pair + (1 - PAIR_WEIGHT) * word[second])
-        return out
+    """Counts in the target documents and in all of ``docs``: ``pairs`` (first, second,
+    target, every) of each pair of words, ``words`` (second, target_chance, every_chance)
+    the smoothed share of each word. ``unseen`` is the share of a word that isn't there."""
+
+    docs: DataFrame
+    pairs: DataFrame
+    words: DataFrame
+    unseen: dict[str, float]
 
 
 def fit_domain(docs: DataFrame, target: DataFrame) -> DomainModels:
     """Models of all ``docs`` (doc_id, text) and of those whose doc_id is in ``target``."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    words = docs.select("text").mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    words = [r.word for r in words.orderBy(F.desc("n"), "word").limit(WORDS).select("word").collect()]
-    marks = target.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(True).alias("wanted")).distinct()
-    size, shared = len(words) + 2, docs.sparkSession.sparkContext.broadcast(words)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pa.array(shared.value, pa.string())
-        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
-            pairs, counts = _pairs(batch.column("text"), known)
-            wanted = np.repeat(pc.fill_null(batch.column("wanted"), False).to_numpy(zero_copy_only=False), counts)
-            found, which = np.unique(pairs, return_inverse=True)
-            columns = [found, np.bincount(which[wanted], minlength=len(found)), np.bincount(which, minlength=len(found))]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["pair", "target", "every"])
-
-    pairs = docs.join(marks, "doc_id", "left").select("text", "wanted").mapInArrow(count, "pair long, target long, every long")
-    pairs = staged(pairs.groupBy("pair").agg(F.sum("target").alias("target"), F.sum("every").alias("every")), "pairs")
-
-    def by(word) -> np.ndarray:
-        rows = pairs.groupBy(word.cast("long").alias("word")).agg(F.sum("target").alias("a"), F.sum("every").alias("b"))
-        rows, out = rows.toPandas(), np.zeros((2, size), np.int64)
-        out[:, rows["word"].to_numpy(int)] = rows[["a", "b"]].to_numpy(np.int64).T
-        return out
-
-    # the count from which on at most PAIRS pairs are left
-    spread = pairs.groupBy("every").agg(F.count("*").alias("n")).orderBy(F.desc("every")).toPandas()
-    fits = spread["every"][spread["n"].cumsum() <= PAIRS]
-    kept = pairs.where(F.col("every") >= (int(fits.min()) if len(fits) else 2**62)).toArrow().to_pandas().sort_values("pair")
-    if kept.empty:
-        kept = kept.reindex([0]).fillna(-1)
-    return DomainModels(
-        words, kept["pair"].to_numpy(np.int64), kept[["target", "every"]].to_numpy(np.int64).T.copy(),
-        by(F.col("pair") % size), by(F.floor(F.col("pair") / size)),
-    )
+    docs = _rows(docs)
+    marks = target.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(1).alias("wanted")).distinct()
+    pairs = _pairs(docs.join(marks, "doc_id", "left").select("text", "wanted")).groupBy("first", "second")
+    pairs = staged(pairs.agg(F.count("wanted").alias("target"), F.count("*").alias("every")), "pairs")
+    words = staged(pairs.groupBy("second").agg(F.sum("target").alias("target"), F.sum("every").alias("every")), "words")
+    size, *sums = words.agg(F.count("*"), F.sum("target"), F.sum("every")).first()
+    # the vocabulary has one more word, for all that the documents don't hold
+    unseen = {k: 1 / ((n or 0) + size + 1) for k, n in zip(("target", "every"), sums, strict=True)}
+    chances = [((F.col(k) + 1) * F.lit(x)).alias(f"{k}_chance") for k, x in unseen.items()]
+    return DomainModels(docs, pairs, words.select("second", *chances), unseen)
+
+
+def _loss(chance: Column, pair: Column | float = 0.0) -> Column:
+    return -F.log(PAIR_WEIGHT * pair + (1 - PAIR_WEIGHT) * chance)
 
 
 def score_domain(docs: DataFrame, models: DomainModels) -> DataFrame:
     """``(doc_id, n_words, target_loss, background_loss, score)`` for each row of ``docs``
     (doc_id, text; other columns are ignored), losses in nats per word; a higher score is
     closer to the target. Texts that are NULL or without words score 0."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(vars(models))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = DomainModels(**shared.value)
-        known = pa.array(models.words, pa.string())
-        for batch in text_slices(batches):
-            pairs, counts = _pairs(batch.column("text"), known)
-            sums = [np.concatenate(([0.0], np.cumsum(x)))[offsets(counts)] for x in models.losses(pairs)]
-            losses = [np.diff(x) / np.maximum(counts, 1) for x in sums]
-            columns = [pa.array(counts, pa.int64()), *map(pa.array, losses), pa.array(losses[1] - losses[0])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *columns], ["doc_id", "n_words", "target_loss", "background_loss", "score"]
-            )
-
-    return docs.mapInArrow(score, "doc_id long, n_words long, target_loss double, background_loss double, score double")
+    docs = _rows(docs)
+    known = docs.sameSemantics(models.docs)
+    docs = docs.withColumn("version", F.xxhash64("text"))  # rows may share a doc_id
+    found = _pairs(docs)
+
+    firsts = models.pairs.groupBy("first").agg(F.sum("target").alias("target_first"), F.sum("every").alias("every_first"))
+    share = lambda k: F.col(k) / F.greatest(F.col(f"{k}_first"), F.lit(1))
+    losses = models.pairs.join(models.words, "second").join(firsts, "first").select(
+        "first", "second", *(_loss(F.col(f"{k}_chance"), share(k)).alias(f"{k}_loss") for k in models.unseen)
+    )
+    columns = ["doc_id", "version", F.lit(0).alias("rows"), F.lit(1).alias("words"), "target_loss", "every_loss"]
+    parts = [found.join(losses, ["first", "second"]).select(columns)]
+    if not known:  # pairs that the models haven't seen are estimated from their second word
+        new = found.join(models.pairs, ["first", "second"], "left_anti").join(models.words, "second", "left")
+        new = new.withColumns({f"{k}_loss": _loss(F.coalesce(f"{k}_chance", F.lit(x))) for k, x in models.unseen.items()})
+        parts.append(new.select(columns))
+    zero = F.lit(0.0)
+    every = docs.select("doc_id", "version", F.lit(1), F.lit(0), zero, zero)
+    for part in parts:
+        every = every.union(part)
+    every = every.toDF("doc_id", "version", "rows", "words", "target_loss", "background_loss")
+    sums = every.groupBy("doc_id", "version").agg(*(F.sum(c).alias(c) for c in every.columns[2:]))
+    per_word = lambda c: (F.col(c) / F.greatest("words", F.lit(1))).alias(c)
+    rows = sums.select("doc_id", (F.col("words") / F.col("rows")).cast("long").alias("n_words"), per_word("target_loss"), per_word("background_loss"), "rows")
+    rows = rows.withColumn("score", F.col("background_loss") - F.col("target_loss"))
+    return rows.withColumn("row", F.explode(F.array_repeat(F.lit(1), F.col("rows").cast("int")))).drop("rows", "row")
