@@ -12,6 +12,33 @@ from pyspark.sql import functions as F
 
 THRESHOLD = 0.8
 
+CREATIVE_COMMONS = [
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]
+BSD_START = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met:"
+)
+BSD_CLAUSES = (
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+GNU_NOTICE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public "
+    "License as published by the Free Software Foundation, either version {version} of the License, or (at your option) "
+    "any later version."
+)
+
 # Usual wordings of licence notices, by SPDX identifier.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
@@ -44,6 +71,50 @@ TEMPLATES = [
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    *(
+        (f"CC-{code}-4.0", wording)
+        for code, name in CREATIVE_COMMONS
+        for wording in (
+            f"Licensed under CC {code} 4.0.",
+            f"This work is licensed under CC {code} 4.0.",
+            f"Licensed under the Creative Commons {name} 4.0 International License.",
+            f"This work is licensed under a Creative Commons {name} 4.0 International License.",
+        )
+    ),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "This work is marked with CC0 1.0 Universal."),
+    (
+        "CC0-1.0",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+        "this work.",
+    ),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-2-Clause", BSD_START),
+    ("BSD-2-Clause", f"{BSD_START} {BSD_CLAUSES}"),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-3-Clause", f"{BSD_START} {BSD_CLAUSES} 3. {BSD_NAMES}"),
+    ("BSD-3-Clause", BSD_NAMES),
+    ("ISC", "Licensed under the ISC License."),
+    ("ISC", "Released under the ISC License."),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    ("Apache-2.0", "Released under the Apache License 2.0."),
+    ("GPL-3.0", "Licensed under the GNU General Public License v3.0."),
+    ("GPL-3.0", "Licensed under the GPL v3."),
+    ("GPL-2.0", "Licensed under the GNU General Public License v2.0."),
+    ("GPL-2.0", "Licensed under the GPL v2."),
+    ("GPL-2.0", GNU_NOTICE.format(name="General", version="2")),
+    ("LGPL-3.0", GNU_NOTICE.format(name="Lesser General", version="3")),
+    ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1", GNU_NOTICE.format(name="Lesser General", version="2.1")),
+    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", GNU_NOTICE.format(name="Affero General", version="3")),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
+    ("EPL-2.0", "Licensed under the Eclipse Public License, version 2.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
 
