@@ -1,7 +1,7 @@
 """Credentials left in documents, told from look-alikes by a random forest.
 
-A candidate is a run of 16 or more characters that keys consist of, with a digit in it.
-Most candidates are harmless: digests of commits, numbers, identifiers, placeholders.
+A candidate is the whole value given to a name like "password", or a run of 16 or more
+characters that keys consist of, with a digit in it. Most candidates are harmless: digests of commits, numbers, identifiers, placeholders.
 The forest weighs length, changes between kinds of characters, how much of the candidate
 is made of dictionary words, the path it comes from, and the words around it.
 """
@@ -16,7 +16,6 @@ from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}+"
 NEAR = 40  # characters before and after a candidate that are looked at
 MASK = "[secret]"
 
@@ -24,6 +23,14 @@ MASK = "[secret]"
 # whose findings are seldom live.
 KEY_WORDS = ["token", "secret", "password", "passwd", "pwd", "api_key", "apikey", "api key", "access_key", "auth", "credential", "bearer", "private"]
 OTHER_WORDS = ["commit", "sha", "md5", "hash", "checksum", "digest", "uuid", "guid", "revision", "etag", "card", "phone", "order", "isbn", "build", "version", "example", "sample"]
+# A value in quotes goes to the closing one, others to the next white space.
+VALUE = (
+    r"""(?<=[:=]>?\s{0,3}["'`]?)(?<=(?i:""" + "|".join(KEY_WORDS) + r""")[A-Za-z0-9_-]{0,12}["'`]?\s{0,3}[:=]{1,2}>?\s{0,3}["'`]?)"""
+    r"""(?:(?<=")[^"\n]+(?=")|(?<=')[^'\n]+(?=')|(?<=`)[^`\n]+(?=`)|[^\s"'`=:>][^\s"'`]*(?<![,;.)]))"""
+)
+# "=" is padding at the end; what stands before "=" and a value is a name.
+KEY = r"""(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_="'-]))?+(?!=\S)"""
+CANDIDATE = f"{VALUE}|{KEY}"
 SAFE_PATHS = ["test", "example", "sample", "fixture", "mock", "docs", "vendor"]
 DICTIONARY = [
     "account", "admin", "ample", "application", "change", "class", "client", "code", "config", "content", "count", "data",
@@ -32,7 +39,7 @@ DICTIONARY = [
     "request", "response", "secret", "section", "service", "static", "string", "style", "system", "table", "test",
     "text", "time", "title", "token", "update", "user", "value", "version", "view", "width", "your",
 ]
-FEATURES = ["length", "changes", "digits", "upper", "letters_only_runs", "variety", "dictionary", "hex", "key_words", "other_words", "assigned", "safe_path"]
+FEATURES = ["length", "changes", "digits", "upper", "letters_only_runs", "variety", "dictionary", "hex", "key_words", "other_words", "assigned", "safe_path", "symbols", "reference"]
 
 
 def _any(text: Column, words: list[str]) -> Column:
@@ -57,12 +64,14 @@ def finding_features(findings: DataFrame) -> DataFrame:
         "key_words": _any(before, KEY_WORDS),
         "other_words": _any(around, OTHER_WORDS),
         "assigned": before.rlike("[=:]\\s*[\"'`]?$").cast("double"),
+        "symbols": share("[^A-Za-z0-9]"),
+        "reference": c.rlike(r"^[$<{%]|[(\[]|\s|^[A-Za-z_]+(\.[A-Za-z_]+)+$").cast("double"),
         "safe_path": _any(F.lower(F.coalesce("path", F.lit(""))), SAFE_PATHS),
     }
     return findings.withColumns(columns)
 
 
-def labelled_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
+def labelled_findings(spark: SparkSession, rows: int = 10_000) -> DataFrame:
     """Findings with a label (1: a credential) to train on, as reviewers would have left
     them. All values are made up from hashes of the row number; none is a real credential."""
     pick = lambda name, options: F.element_at(
@@ -79,6 +88,10 @@ def labelled_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     other = F.concat(pick("lead", ["the ", "", "see ", "at "]), pick("other", OTHER_WORDS), pick("sign", [" ", ": ", " = ", "/"]))
     prose = F.concat(word("a"), F.lit(" "), word("b"), F.lit(" "))
     words = F.concat(word("a"), F.lit("_"), word("b"), F.initcap(word("c")), word("d"), F.pmod("id", F.lit(90)).cast("string"))
+    given = F.concat(pick("lead", ["the ", "", "my_", "DB_", "x-"]), pick("key", KEY_WORDS), pick("given", [' = "', ": ", "=", "='", '": "', ': "']))
+    symbol, digits = pick("symbol", ["!", "&", "#", "$", "@", "-", ""]), F.pmod("id", F.lit(97)).cast("string")
+    plain = F.concat(word("a"), pick("join", ["", "_", " ", "-", "."]), pick("rest", ["", *DICTIONARY[:12]]))
+    reference = F.concat(pick("open", ["${", "<", "get_", "os.environ[", "{{"]), word("a"), pick("close", ["}", ">", "()", "]", "(self)"]))
     cases = [  # candidate, before, label
         (F.substring(token, F.lit(1), size), key, 1),
         (F.substring(token, F.lit(1), size), key, 1),
@@ -89,11 +102,19 @@ def labelled_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         (uuid, F.when(F.col("id") % 2 == 0, other).otherwise(prose), 0),
         (words, F.when(F.col("id") % 2 == 0, key).otherwise(prose), 0),
         (F.concat(F.repeat(pick("fill", ["x", "0", "1", "a1"]), 20), F.lit("0")), key, 0),
+        (F.concat(F.substring(mixed, F.lit(1), F.pmod("id", F.lit(7)).cast("int") + 5), symbol, F.substring(mixed, 20, 4)), given, 1),
+        (F.concat(F.when(F.col("id") % 2 == 0, word("a")).otherwise(F.initcap(word("a"))), digits, symbol, F.substring(mixed, 20, 3)), given, 1),
+        (F.concat(*(F.initcap(word(k)) for k in "abcd")), given, 1),
+        (plain, given, 0),
+        (F.lower(plain), given, 0),
+        (reference, given, 0),
+        (F.translate(F.substring(code("prose"), F.lit(1), F.pmod("id", F.lit(9)).cast("int") + 2), "0123456789", "ghilmnorst"), given, 0),
+        (F.concat(*map(word, "abcd")), given, 1),
     ]
     chosen = [F.struct(a.alias("candidate"), b.alias("before"), F.lit(float(y)).alias("label")) for a, b, y in cases]
     rows = spark.range(0, rows, 1, 1).select("id", F.element_at(F.array(*chosen), (F.col("id") % len(cases) + 1).cast("int")).alias("f"))
     path = pick("path", ["src/main.py", "app/settings.env", "notes.txt", "", "src/util.js"])
-    return rows.select("f.*", F.lit("").alias("after"), path.alias("path")).where(F.length("candidate") >= 16)
+    return rows.select("f.*", F.lit("").alias("after"), path.alias("path"))
 
 
 def train_forest(findings: DataFrame) -> PipelineModel:
@@ -129,6 +150,9 @@ def mask_secrets(docs: DataFrame, model: PipelineModel, path: str | None = None)
     """``docs`` with every secret in ``text`` replaced by MASK; all rows and columns stay."""
     secrets = find_secrets(docs, model, path).where("is_secret").groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("candidate").alias("_found"))
     longest_first = F.expr("array_sort(_found, (a, b) -> length(b) - length(a))")
-    masked = F.aggregate(longest_first, F.col("text"), lambda text, s: F.replace(text, s, F.lit(MASK)))
+    # a short secret can also be part of a longer word, which stays
+    quoted = lambda s: F.concat(F.lit("\\Q"), F.replace(s, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
+    whole = lambda s: F.concat(F.lit("(?<![A-Za-z0-9])"), quoted(s), F.lit("(?![A-Za-z0-9])"))
+    masked = F.aggregate(longest_first, F.col("text"), lambda text, s: F.regexp_replace(text, whole(s), F.lit(MASK)))
     rows = docs.join(secrets, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
     return rows.withColumn("text", F.when(F.col("_found").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
