@@ -20,6 +20,7 @@ from cartlens.llm.licenses import find_licenses
 from cartlens.llm.near_duplicates import near_duplicates
 from cartlens.llm.neighbours import with_next
 from cartlens.llm.quality import held_out, score_quality, train_quality
+from cartlens.llm.quality_rules import COUNTS, judge, train_rules
 from cartlens.llm.repeated_passages import drop_repeated_passages
 from cartlens.llm.secrets import find_secrets, labelled_findings, train_forest
 from cartlens.runtime import work_dir
@@ -110,6 +111,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of each document, and whether rules and boosted trees keep it."""
+    docs = _table(spark, data_dir, "documents")
+    verdicts = judge(docs, train_rules(docs, _table(spark, data_dir, "labels")))
+    return verdicts.select("doc_id", *COUNTS, "base_failed", "kept")
+
+
 def token_file_index(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, output: str | None = None
 ) -> DataFrame:
