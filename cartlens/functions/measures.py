@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartlens.functions.numbers import money
+from cartlens.functions.numbers import large_money, money
 from cartlens.schema import BUY, PV
 
 def is_pv() -> Column:
@@ -32,6 +32,11 @@ def amount() -> Column:
     )
 
 
+def large_amount() -> Column:
+    """Paid amounts of prices too large for exact decimals, which amount() counts as 0."""
+    return F.when(is_buy(), large_money(F.col("price")) * F.col("quantity"))
+
+
 def events() -> Column:
     return F.count(F.lit(1))
 
@@ -65,14 +70,15 @@ def gmv_exact() -> Column:
     return F.sum(amount())
 
 
-def to_money(total: Column) -> Column:
-    """Round an exact money total half-up to cents and return it as double."""
-    return F.round(total, 2).cast("double")
+def to_money(total: Column, large: Column) -> Column:
+    """Round an exact money total half-up to cents and return it as double, with the total
+    of large amounts, if there are any."""
+    return F.round(total, 2).cast("double") + F.coalesce(large, F.lit(0.0))
 
 
 def gmv() -> Column:
     """Merchandise value: exact sum of paid amounts, rounded half-up to 2 places."""
-    return to_money(gmv_exact())
+    return to_money(gmv_exact(), F.sum(large_amount()))
 
 
 def ratio_half_up(num: Column, den: Column, places: int) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartlens.schema import MONEY_TYPE
+from cartlens.schema import MONEY_LIMIT, MONEY_TYPE
 
 # Plain decimal text: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent; surrounding spaces allowed.
@@ -29,8 +29,18 @@ def parse_quantity(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
 
 
+def _is_large(price: Column) -> Column:
+    return ~F.isnan(price) & (F.abs(price) >= MONEY_LIMIT)
+
+
 def money(price: Column) -> Column:
-    """Exact decimal of a double price; NaN and infinities give NULL. A finite price that
-    does not fit raises an error in Spark's ANSI mode, the default."""
+    """Exact decimal of a double price; NaN and infinities give NULL. A price from
+    MONEY_LIMIT on counts as 0 here: large_money() has it."""
     infinite = F.abs(price) == F.lit(float("inf"))
-    return F.when(~F.isnan(price) & ~infinite, price.cast(MONEY_TYPE))
+    fits = F.when(_is_large(price), F.lit(0.0)).otherwise(price)
+    return F.when(~F.isnan(price) & ~infinite, fits.cast(MONEY_TYPE))
+
+
+def large_money(price: Column) -> Column:
+    """Finite prices from MONEY_LIMIT on, which no exact decimal type could sum; else NULL."""
+    return F.when(_is_large(price) & (F.abs(price) < F.lit(float("inf"))), price)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions import measures as M
-from cartlens.functions.numbers import money
+from cartlens.functions.numbers import large_money, money
 from cartlens.operators.duckdb_sql import CLEAN_CTE
 from cartlens.schema import BUY, CART, PV
 
@@ -127,6 +127,7 @@ def abandoned_carts(clean: DataFrame) -> DataFrame:
             F.bool_or(M.is_buy()).alias("bought"),
             F.count_if(F.col("behavior") == CART).alias("adds"),
             F.sum(F.when(F.col("behavior") == CART, money(F.col("price")) * F.col("quantity"))).alias("value"),
+            F.sum(F.when(F.col("behavior") == CART, large_money(F.col("price")) * F.col("quantity"))).alias("large"),
         )
     )
     pair = Window.partitionBy("user_id", "item_id")
@@ -138,7 +139,7 @@ def abandoned_carts(clean: DataFrame) -> DataFrame:
         .agg(
             F.max("event_ts").alias("last_cart_ts"),
             F.sum("adds").alias("cart_adds"),
-            M.to_money(F.sum("value")).alias("cart_value"),
+            M.to_money(F.sum("value"), F.sum("large")).alias("cart_value"),
         )
     )
 
@@ -184,7 +185,8 @@ GROUP BY cohort, day, n ORDER BY cohort, day
 def sessionize_log(clean: DataFrame, gap_minutes: float = 30) -> DataFrame:
     """One row per visit: a shopper's events with no gap of more than ``gap_minutes``."""
     seconds = clean.groupBy("user_id", "event_ts").agg(
-        M.events().alias("events"), M.pv().alias("pv"), M.orders().alias("orders"), M.gmv_exact().alias("amount")
+        M.events().alias("events"), M.pv().alias("pv"), M.orders().alias("orders"), M.gmv_exact().alias("amount"),
+        F.sum(M.large_amount()).alias("large"),
     )
     by_time = Window.partitionBy("user_id").orderBy("event_ts")
     gap = F.unix_micros("event_ts") - F.unix_micros(F.lag("event_ts").over(by_time))
@@ -198,7 +200,7 @@ def sessionize_log(clean: DataFrame, gap_minutes: float = 30) -> DataFrame:
             F.sum("events").alias("events"),
             F.sum("pv").alias("pv"),
             F.sum("orders").alias("orders"),
-            M.to_money(F.sum("amount")).alias("gmv"),
+            M.to_money(F.sum("amount"), F.sum("large")).alias("gmv"),
         )
         .drop("visit")
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.operators import approx, audits, baskets, charts, conform, prepare, profiles, shoppers
+from cartlens.operators import approx, audits, baskets, charts, conform, journeys, prepare, profiles, shoppers, unusual
 from cartlens.operators import reports as R
 from cartlens.sources.tables import read_behavior_log
 
@@ -196,6 +196,32 @@ def items_bought_together(spark, data_dir, min_buyers: int = 2):
     return baskets.items_bought_together(_clean(spark, data_dir), min_buyers)
 
 
+def time_to_purchase(spark, data_dir):
+    return journeys.time_to_purchase(_clean(spark, data_dir))
+
+
+def purchase_attribution(spark, data_dir):
+    return journeys.purchase_attribution(_clean(spark, data_dir))
+
+
+def price_seen_before_purchase(spark, data_dir):
+    return journeys.price_seen_before_purchase(_clean(spark, data_dir))
+
+
+def frequent_purchase_sequences(spark, data_dir, min_share: float = 0.01):
+    return journeys.frequent_purchase_sequences(_clean(spark, data_dir), min_share)
+
+
+def unusual_hours(spark, data_dir, threshold: float = 4.0):
+    return unusual.unusual_hours(_clean(spark, data_dir), threshold)
+
+
+def recommend_items(spark, data_dir, top_n: int = 10):
+    from cartlens.operators.recommend import recommend_items as recommend
+
+    return recommend(_clean(spark, data_dir), top_n)
+
+
 def conform_log(spark, data_dir):
     return conform.conform_log(read_behavior_log(spark, data_dir))
 
@@ -222,6 +248,16 @@ def approx_uv_daily_province(spark, data_dir):
     return approx.approx_uv_daily_province(_clean(spark, data_dir))
 
 
+def approx_uv_rolling(spark, data_dir, path: str | None = None):
+    """Store a summary of each day, then estimate the shoppers of the last days from them."""
+    from cartlens.plans.rolling import add_summaries, rolling_visitors
+    from cartlens.runtime import work_dir
+
+    path = path or work_dir(spark, "approx_uv_rolling")
+    add_summaries(_clean(spark, data_dir), path, "all")
+    return rolling_visitors(spark, path)
+
+
 def approx_heavy_items(spark, data_dir, share: float = 0.01):
     return approx.approx_heavy_items(_clean(spark, data_dir), share)
 

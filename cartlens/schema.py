@@ -56,3 +56,5 @@ DEFAULT_TOP_N = 10
 # and summing, so totals do not depend on partitioning or row order. Times an int it
 # fits decimal(38,9) exactly.
 MONEY_TYPE = T.DecimalType(27, 9)
+# Prices from here on don't fit. They are whole numbers and are summed apart, as doubles.
+MONEY_LIMIT = 1e18

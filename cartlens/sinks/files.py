@@ -24,6 +24,8 @@ def plain_number(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         text = c.try_cast("decimal(38,18)").cast("string")
         text = F.regexp_replace(F.regexp_replace(text, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+        # doubles this large are whole numbers, and may be too long for any decimal type
+        text = F.when(F.abs(c) >= 1e18, F.format_string("%.0f", c)).otherwise(text)
         return F.when(F.isnan(c), F.lit("NaN")).otherwise(text)
     return c.cast("string")
 

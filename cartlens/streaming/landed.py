@@ -79,10 +79,10 @@ def landed_ingest(spark, deliveries, log_lines, root) -> DataFrame:
 
 # Incremental daily report ----------------------------------------------------
 
-_DAILY_SUMS = ["events", "pv", "orders", "amount", "amount_n", "users"]
+_DAILY_SUMS = ["events", "pv", "orders", "amount", "amount_n", "large", "users"]
 _DAILY_SCHEMA = (
     "event_date date, events long, pv long, orders long, amount decimal(38,9), "
-    "amount_n long, users long"
+    "amount_n long, large double, users long"
 )
 
 
@@ -116,6 +116,7 @@ def start_daily_refresh(
             F.count_if(M.is_buy()).alias("orders"),
             F.sum(M.amount()).cast("decimal(38,9)").alias("amount"),
             F.count(M.amount()).alias("amount_n"),
+            F.sum(M.large_amount()).alias("large"),
         ).persist()
         try:
             dates = [r[0] for r in per_user.select("event_date").distinct().collect()]
@@ -168,7 +169,7 @@ def daily_table(spark: SparkSession, root: str) -> DataFrame:
         "pv",
         F.col("users").alias("uv"),
         "orders",
-        F.when(F.col("amount_n") > 0, M.to_money(F.col("amount"))).alias("gmv"),
+        F.when(F.col("amount_n") > 0, M.to_money(F.col("amount"), F.col("large"))).alias("gmv"),
     ).orderBy("event_date")
 
 
@@ -179,10 +180,10 @@ def incremental_daily_refresh(spark, deliveries, log_lines, root) -> DataFrame:
 
 # Watermarked hourly windows ------------------------------------------------
 
-_WINDOW_SUMS = ["pv", "orders", "amount", "amount_n", "kept", "dropped"]
+_WINDOW_SUMS = ["pv", "orders", "amount", "amount_n", "large", "kept", "dropped"]
 _WINDOW_SCHEMA = (
     "window_start timestamp, pv long, orders long, amount decimal(38,9), amount_n long, "
-    "kept long, dropped long"
+    "large double, kept long, dropped long"
 )
 
 
@@ -238,6 +239,7 @@ def start_watermarked_windows(
             F.when(~late, M.is_buy()).otherwise(False).cast("long").alias("orders"),
             F.when(~late, M.amount()).cast("decimal(38,9)").alias("amount"),
             (F.when(~late, M.amount()).isNotNull()).cast("long").alias("amount_n"),
+            F.when(~late, M.large_amount()).alias("large"),
             (~late).cast("long").alias("kept"),
             late.cast("long").alias("dropped"),
         )
@@ -269,7 +271,7 @@ def watermarked_windows_table(spark: SparkSession, root: str) -> DataFrame:
             (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
             "pv",
             "orders",
-            F.when(F.col("amount_n") > 0, M.to_money(F.col("amount"))).alias("gmv"),
+            F.when(F.col("amount_n") > 0, M.to_money(F.col("amount"), F.col("large"))).alias("gmv"),
             "dropped",
         )
         .orderBy("window_start")

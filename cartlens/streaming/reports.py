@@ -35,10 +35,10 @@ from cartlens.streaming import snapshots as S
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Partial sums kept per group; *_n count the rows that added a non-NULL value.
-_SUMS = ["events", "pv", "orders", "units", "units_n", "sales", "sales_n", "amount", "amount_n", "users"]
+_SUMS = ["events", "pv", "orders", "units", "units_n", "sales", "sales_n", "amount", "amount_n", "large", "users"]
 _TOTALS_SCHEMA_TAIL = (
     "events long, pv long, orders long, units long, units_n long, sales long, sales_n long, "
-    "amount decimal(38,9), amount_n long, users long"
+    "amount decimal(38,9), amount_n long, large double, users long"
 )
 
 
@@ -85,6 +85,7 @@ def _contributions(clean: DataFrame, spec: StreamSpec) -> DataFrame:
         sales.isNotNull().cast("long").alias("sales_n"),
         amount.cast("decimal(38,9)").alias("amount"),
         amount.isNotNull().cast("long").alias("amount_n"),
+        M.large_amount().alias("large"),
         F.lit(0).cast("long").alias("users"),
     )
     if not spec.distinct_users:
@@ -99,6 +100,7 @@ def _contributions(clean: DataFrame, spec: StreamSpec) -> DataFrame:
             *zeros,
             F.lit(0).cast("decimal(38,9)").alias("amount"),
             F.lit(0).cast("long").alias("amount_n"),
+            F.lit(None).cast("double").alias("large"),
             F.lit(1).cast("long").alias("users"),
         )
     )
@@ -174,7 +176,7 @@ def _units():
 
 
 def _gmv():
-    return F.when(F.col("amount_n") > 0, M.to_money(F.col("amount")))
+    return F.when(F.col("amount_n") > 0, M.to_money(F.col("amount"), F.col("large")))
 
 
 def _overall(t: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlens.functions import timeparse as tp
-from cartlens.operators import charts, prepare, reports as R
+from cartlens.operators import charts, prepare, shoppers, reports as R
 from cartlens.schema import LOG_SCHEMA
 
 
@@ -191,3 +191,11 @@ def test_small_groups_have_exact_estimates(spark):
 
     users = spark.range(60_000).selectExpr("id % 5000 AS g", "cast(id AS string) AS user_id")
     assert {r.n for r in users.groupBy("g").agg(uv_estimate().alias("n")).collect()} == {12.0}
+
+
+def test_very_large_prices(spark):
+    rows = [row(b="buy", price=1e18), row(b="buy", price=1.0), row(b="cart", price=1e21, i="i2"), row(u="u2", b="buy", price=2.345)]
+    clean = prepare.clean_log(log(spark, rows))
+    assert R.report_overall(clean).first().gmv == 1e18 + 3.35
+    assert {r.user_id: r.gmv for r in shoppers.sessionize_log(clean).collect()} == {"u1": 1e18 + 1.0, "u2": 2.35}
+    assert shoppers.abandoned_carts(clean).first().cart_value == 1e21

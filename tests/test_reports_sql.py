@@ -6,6 +6,8 @@ from cartlens.operators import duckdb_sql as S
 from cartlens.operators import shoppers as V
 from cartlens.operators.baskets import ITEMS_BOUGHT_TOGETHER_SQL
 from cartlens.operators.conform import CONFORM_LOG_SQL
+from cartlens.operators.journeys import PRICE_SEEN_SQL, TIME_TO_PURCHASE_SQL
+from cartlens.operators.unusual import UNUSUAL_HOURS_SQL
 from cartlens.plans import queries as Q
 from tests.sqlcheck import assert_same, duck_rows
 
@@ -54,6 +56,9 @@ CASES = [
     ("sessionize_log", V.SESSIONIZE_LOG_SQL, False),
     ("items_bought_together", ITEMS_BOUGHT_TOGETHER_SQL, False),
     ("conform_log", CONFORM_LOG_SQL, False),
+    ("time_to_purchase", TIME_TO_PURCHASE_SQL, False),
+    ("price_seen_before_purchase", PRICE_SEEN_SQL, False),
+    ("unusual_hours", UNUSUAL_HOURS_SQL, False),
 ]
 
 

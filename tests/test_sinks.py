@@ -10,6 +10,7 @@ from cartlens.operators.localize import LOCALIZED_FILE_NAMES
 from cartlens.operators.prepare import clean_log
 from cartlens.plans import publish, sink_jobs
 from cartlens.plans.bundle import build_reports
+from cartlens.sinks import files
 from cartlens.sources.tables import read_behavior_log
 
 def rows(df):
@@ -122,3 +123,20 @@ def test_empty_localized_report_keeps_its_header(spark, tmp_path):
     empty = clean_log(spark.createDataFrame([], LOG_SCHEMA)).select("category")
     write_named_csv(empty, str(tmp_path), "empty.csv")
     assert open(tmp_path / "empty.csv", "rb").read() == b"\xef\xbb\xbfcategory\n"
+
+
+def test_csv_keeps_any_finite_number(spark, tmp_path):
+    values = [0.0, -0.01, 12.5, 99999999.99, 1e17, 1e18, 123456789012345678901.0, -1e20, 1.7976931348623157e308, None]
+    report = spark.createDataFrame([(k, v) for k, v in enumerate(values)], "k int, gmv double")
+    files.write_csv(report, str(tmp_path / "csv"))
+    text = "".join(open(p).read() for p in glob.glob(str(tmp_path / "csv/part-*")))
+    assert "E" not in text.replace("e", "E").upper().replace("GMV", "")
+    back = spark.read.schema(report.schema).option("header", True).csv(str(tmp_path / "csv"))
+    assert [r.gmv for r in back.orderBy("k").collect()] == values
+
+
+def test_preview_prints_banner_and_whole_cells(spark, capsys):
+    long = "a category name that is longer than twenty characters"
+    publish.preview({"category": spark.createDataFrame([(long, 7)], "category string, pv int")})
+    printed = capsys.readouterr().out
+    assert "===== category =====" in printed and long in printed and "|7  |" in printed
