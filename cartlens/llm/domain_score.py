@@ -1,108 +1,163 @@
 """Closeness of documents to a target domain by cross-entropy difference.
 
 Two bigram models, one of the target documents and one of all documents, share one
-vocabulary and one way of smoothing. A document's score is how many nats per word the
-target model saves against the background model. Every word and every pair of words
-counts, however rare; the counts are tables, in which words stand as 64-bit hashes.
+vocabulary and one way of smoothing, and the counts of the larger one are scaled to the
+size of the other. A document's score is how many nats per word the target model saves
+against the background model. Its own words are taken out of both before, so it gains
+nothing from being in the target itself.
+
+Documents are dealt into slices of a few megabytes. A slice asks for the counts of its
+distinct words and word pairs; these requests are dealt by key, summed over all slices,
+and answered in the order in which they were asked. Every word and pair counts, however
+rare, and travels once for each slice and not for each time it occurs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.llm.staging import staged
-from cartlens.llm.text import hash_words, offsets, split_words, text_slices
-
-PAIR_WEIGHT = 0.7
-START = 0  # stands before the first word of a text
-
-
-def _rows(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-
-
-def _pairs(docs: DataFrame) -> DataFrame:
-    """Each word of each ``text`` as ``second``, with the word before it as ``first`` and
-    the other columns of its row."""
-    others = [c for c in docs.columns if c != "text"]
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words, counts = split_words(batch.column("text"), lower=True)
-            second = hash_words(words).view(np.int64)
-            first = np.concatenate(([START], second))[: len(second)]
-            first[offsets(counts)[:-1][counts > 0]] = START
-            rows = pa.array(np.repeat(np.arange(len(counts)), counts))
-            columns = [*(batch.column(c).take(rows) for c in others), pa.array(first), pa.array(second)]
-            yield pa.RecordBatch.from_arrays(columns, [*others, "first", "second"])
-
-    schema = "".join(f"{c} {docs.schema[c].dataType.simpleString()}, " for c in others)
-    return docs.mapInArrow(pairs, f"{schema}first long, second long")
-
-
-@dataclass(frozen=True)
-class DomainModels:
-    """Counts in the target documents and in all of ``docs``: ``pairs`` (first, second,
-    target, every) of each pair of words, ``words`` (second, target_chance, every_chance)
-    the smoothed share of each word. ``unseen`` is the share of a word that isn't there."""
-
-    docs: DataFrame
-    pairs: DataFrame
-    words: DataFrame
-    unseen: dict[str, float]
-
-
-def fit_domain(docs: DataFrame, target: DataFrame) -> DomainModels:
-    """Models of all ``docs`` (doc_id, text) and of those whose doc_id is in ``target``."""
-    docs = _rows(docs)
-    marks = target.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(1).alias("wanted")).distinct()
-    pairs = _pairs(docs.join(marks, "doc_id", "left").select("text", "wanted")).groupBy("first", "second")
-    pairs = staged(pairs.agg(F.count("wanted").alias("target"), F.count("*").alias("every")), "pairs")
-    words = staged(pairs.groupBy("second").agg(F.sum("target").alias("target"), F.sum("every").alias("every")), "words")
-    size, *sums = words.agg(F.count("*"), F.sum("target"), F.sum("every")).first()
-    # the vocabulary has one more word, for all that the documents don't hold
-    unseen = {k: 1 / ((n or 0) + size + 1) for k, n in zip(("target", "every"), sums, strict=True)}
-    chances = [((F.col(k) + 1) * F.lit(x)).alias(f"{k}_chance") for k, x in unseen.items()]
-    return DomainModels(docs, pairs, words.select("second", *chances), unseen)
-
-
-def _loss(chance: Column, pair: Column | float = 0.0) -> Column:
-    return -F.log(PAIR_WEIGHT * pair + (1 - PAIR_WEIGHT) * chance)
-
-
-def score_domain(docs: DataFrame, models: DomainModels) -> DataFrame:
+from cartlens.llm.text import MIX, hash_words, mixed, offsets, split_words
+
+SLICE_BYTES = 6 << 20
+# Each part of the keys has those of about so many bytes of text.
+PART_BYTES = 4 << 20
+
+# Marks before and after each text, and the key under which all words are counted.
+START, END, ALL = (np.uint64(k) for k in (1, 2, 3))
+# How much the shared vocabulary counts against a model's own words, and how many words'
+# worth a word's own frequency has against its frequency after the word before it.
+VOCABULARY_WEIGHT, WORD_WEIGHT = 0.2, 50.0
+
+ASKED = "part int, slice long, keys array<long>, target array<long>, every array<long>"
+ANSWERS = "part int, slice long, target array<long>, every array<long>"
+SCORES = "doc_id long, n_words long, target_loss double, background_loss double, score double"
+
+
+def _read(rows: pa.Table) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """Ids and texts of the documents among ``rows``, and which are in the target: a row
+    that only names a document says so."""
+    marks = rows.column("mark").to_numpy()
+    ids = rows.column("doc_id").to_pandas()
+    docs = rows.filter(pa.array(~marks))
+    wanted = ids[~marks].isin(set(ids[marks].dropna())).to_numpy(bool)
+    return docs.column("doc_id"), docs.column("text").combine_chunks(), wanted
+
+
+def _sequence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """START, the words and END of each text with words, in a row; the text of each; and the
+    number of words of every text."""
+    words, counts = split_words(texts, lower=True)
+    sizes = np.where(counts > 0, counts + 2, 0)
+    text = np.repeat(np.arange(len(counts)), sizes)
+    ends = offsets(sizes)
+    sequence = np.empty(ends[-1], np.uint64)
+    first, last = ends[:-1][counts > 0], ends[1:][counts > 0] - 1
+    inner = np.ones(len(sequence), bool)
+    inner[first] = inner[last] = False
+    sequence[first], sequence[last], sequence[inner] = START, END, hash_words(words)
+    return sequence, text, counts
+
+
+def _keys(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in ascending order, and where those of each item of the sequence and of
+    each pair (an item and the one before it) stand among them. The first key is for all words."""
+    pairs = mixed(mixed(sequence[:-1]) * MIX + sequence[1:])
+    keys, at = np.unique(np.concatenate(([ALL], sequence, pairs)), return_inverse=True)
+    return keys, at[: len(sequence) + 1], at[len(sequence) + 1 :]
+
+
+def _own(text: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """How often the text of each item has that item."""
+    codes = pd.factorize(text * (at.max(initial=0) + 1) + at)[0]
+    return np.bincount(codes)[codes] if len(codes) else codes
+
+
+def _ask(key: tuple, rows: pa.Table, parts: int) -> pa.Table:
+    """One row for each part of the keys in which this slice has some."""
+    _, texts, wanted = _read(rows)
+    sequence, text, _ = _sequence(texts)
+    keys, words, pairs = _keys(sequence)
+    inside = text[1:] == text[:-1]
+    counts = []
+    for weight in (wanted[text].astype(float), np.ones(len(text))):
+        total = np.bincount(words[1:], weight, len(keys)) + np.bincount(pairs[inside], weight[1:][inside], len(keys))
+        total[words[0]] += weight[sequence != START].sum()
+        counts.append(total.astype(np.int64))
+    part = (((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int32)
+    first = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+    ends = pa.array(np.append(first, len(keys)).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(ends, pa.array(v)) for v in (keys.view(np.int64), *counts)]
+    slices = pa.array(np.full(len(first), key[0].as_py()))
+    return pa.table([pa.array(part[first]), slices, *lists], ["part", "slice", "keys", "target", "every"])
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """The sums over all slices, in the order of each slice's keys."""
+    flat = lambda name: asked.column(name).combine_chunks().flatten().to_numpy()
+    lengths = asked.column("keys").combine_chunks().value_lengths().to_numpy()
+    codes = pd.factorize(flat("keys"))[0]
+    sums = [np.bincount(codes, flat(name)).astype(np.int64)[codes] for name in ("target", "every")]
+    ends = pa.array(offsets(lengths).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(ends, pa.array(v)) for v in sums]
+    return pa.table([asked.column("part"), asked.column("slice"), *lists], ["part", "slice", "target", "every"])
+
+
+def _score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+    """Losses of each document in a slice under both models, without its own words."""
+    ids, texts, wanted = _read(rows)
+    sequence, text, n_words = _sequence(texts)
+    _, words, pairs = _keys(sequence)
+    answers = answers.sort_by("part")
+    target, every = (answers.column(c).combine_chunks().flatten().to_numpy().astype(float) for c in ("target", "every"))
+
+    inside = text[1:] == text[:-1]
+    text_of, here = text[1:][inside], wanted[text[1:][inside]]
+    own_word, own_pair = _own(text, words[1:]), _own(text[1:], pairs)
+    all_words = n_words[text_of] + 1.0
+
+    def counts(total: np.ndarray, own: float | np.ndarray) -> list[np.ndarray]:
+        word, before, pair = words[2:][inside], words[1:-1][inside], pairs[inside]
+        return [
+            total[words[0]] - own * all_words,
+            total[word] - own * own_word[1:][inside],
+            total[before] - own * own_word[:-1][inside],
+            total[pair] - own * own_pair[inside],
+        ]
+
+    (size_t, word_t, before_t, pair_t), (size_e, word_e, before_e, pair_e) = counts(target, here), counts(every, 1.0)
+    # words that no other document has count as one word together
+    shared = np.maximum(word_e, 1) / (size_e + 1)
+    scale = size_t / np.maximum(size_e, 1)
+
+    def loss(size: np.ndarray, word: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
+        alone = (1 - VOCABULARY_WEIGHT) * word / np.maximum(size, 1) + VOCABULARY_WEIGHT * shared
+        return -np.log((pair + WORD_WEIGHT * alone) / (before + WORD_WEIGHT))
+
+    background = loss(size_e, word_e, before_e * scale, pair_e * scale)
+    # without any other target document there is nothing to be close to
+    closeness = np.where(size_t > 0, loss(size_t, word_t, before_t, pair_t), background)
+    means = [np.bincount(text_of, v, len(n_words)) / (n_words + 1) for v in (closeness, background)]
+    return pa.table([ids, pa.array(n_words.astype(np.int64)), *map(pa.array, means), pa.array(means[1] - means[0])], ["doc_id", "n_words", "target_loss", "background_loss", "score"])
+
+
+def score_domain(docs: DataFrame, target: DataFrame) -> DataFrame:
     """``(doc_id, n_words, target_loss, background_loss, score)`` for each row of ``docs``
     (doc_id, text; other columns are ignored), losses in nats per word; a higher score is
-    closer to the target. Texts that are NULL or without words score 0."""
-    docs = _rows(docs)
-    known = docs.sameSemantics(models.docs)
-    docs = docs.withColumn("version", F.xxhash64("text"))  # rows may share a doc_id
-    found = _pairs(docs)
-
-    firsts = models.pairs.groupBy("first").agg(F.sum("target").alias("target_first"), F.sum("every").alias("every_first"))
-    share = lambda k: F.col(k) / F.greatest(F.col(f"{k}_first"), F.lit(1))
-    losses = models.pairs.join(models.words, "second").join(firsts, "first").select(
-        "first", "second", *(_loss(F.col(f"{k}_chance"), share(k)).alias(f"{k}_loss") for k in models.unseen)
-    )
-    columns = ["doc_id", "version", F.lit(0).alias("rows"), F.lit(1).alias("words"), "target_loss", "every_loss"]
-    parts = [found.join(losses, ["first", "second"]).select(columns)]
-    if not known:  # pairs that the models haven't seen are estimated from their second word
-        new = found.join(models.pairs, ["first", "second"], "left_anti").join(models.words, "second", "left")
-        new = new.withColumns({f"{k}_loss": _loss(F.coalesce(f"{k}_chance", F.lit(x))) for k, x in models.unseen.items()})
-        parts.append(new.select(columns))
-    zero = F.lit(0.0)
-    every = docs.select("doc_id", "version", F.lit(1), F.lit(0), zero, zero)
-    for part in parts:
-        every = every.union(part)
-    every = every.toDF("doc_id", "version", "rows", "words", "target_loss", "background_loss")
-    sums = every.groupBy("doc_id", "version").agg(*(F.sum(c).alias(c) for c in every.columns[2:]))
-    per_word = lambda c: (F.col(c) / F.greatest("words", F.lit(1))).alias(c)
-    rows = sums.select("doc_id", (F.col("words") / F.col("rows")).cast("long").alias("n_words"), per_word("target_loss"), per_word("background_loss"), "rows")
-    rows = rows.withColumn("score", F.col("background_loss") - F.col("target_loss"))
-    return rows.withColumn("row", F.explode(F.array_repeat(F.lit(1), F.col("rows").cast("int")))).drop("rows", "row")
+    closer to the documents whose doc_id is in ``target``. Texts that are NULL or without
+    words score 0, and so do all without other target documents. Rows that repeat a doc_id
+    are documents of their own, each in the target if the id is."""
+    text, key = F.col("text").cast("string"), F.col("doc_id").cast("long")
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    slices, parts = 1 + size // SLICE_BYTES, 1 + size // PART_BYTES
+    place = lambda k: F.pmod(F.xxhash64(k), F.lit(slices)).alias("slice")
+    named = docs.select(place(F.coalesce(key, F.xxhash64(text))), key.alias("doc_id"), text.alias("text"), F.lit(False).alias("mark"))
+    marks = target.select(place(key), key.alias("doc_id"), F.lit(None).cast("string").alias("text"), F.lit(True).alias("mark"))
+    rows = named.union(marks.where("doc_id IS NOT NULL").distinct()).groupBy("slice")
+
+    asked = rows.applyInArrow(lambda key, rows: _ask(key, rows, parts), ASKED)
+    answers = asked.groupBy("part").applyInArrow(_answer, ANSWERS)
+    return rows.cogroup(answers.groupBy("slice")).applyInArrow(_score, SCORES)

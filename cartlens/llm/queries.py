@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartlens.llm import bpe, token_files
 from cartlens.llm.decontamination import find_leaks
-from cartlens.llm.domain_score import fit_domain, score_domain
+from cartlens.llm.domain_score import score_domain
 from cartlens.llm.fingerprints import containment, fingerprint
 from cartlens.llm.licenses import find_licenses
 from cartlens.llm.near_duplicates import near_duplicates
@@ -69,7 +69,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much closer each document is to those labelled as good than to all others."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
-    return score_domain(docs, fit_domain(docs, labels.where("quality = 1")))
+    return score_domain(docs, labels.where("quality = 1"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
