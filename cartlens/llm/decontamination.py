@@ -3,7 +3,8 @@
 Texts are compared without case, ASCII punctuation and white space. An item that may
 differ by k edits is cut into k + 1 pieces: whatever the edits, one piece is unharmed.
 An Aho-Corasick automaton finds all pieces in one pass over a text, and the edit
-distance of the item to the text around each hit decides.
+distance of the item to the text around each hit decides. Short items must stand in the
+text word for word.
 """
 
 from __future__ import annotations
@@ -20,12 +21,14 @@ from pyspark.sql import functions as F
 from cartlens.llm.text import text_slices
 
 EDIT_RATE = 0.05
-# Shorter items (as compared) say too little to tell a leak from chance.
+# Items shorter than this (as compared) are too short for edits: their words must be there
+# unchanged. A single word is no item.
 MIN_LENGTH = 20
 # Items go to the tasks in blocks of about this many bytes.
 BLOCK_BYTES = 8 << 20
 
 IGNORED = bytes(c for c in range(128) if not chr(c).isalnum())
+SPACED = bytes.maketrans(IGNORED, b" " * len(IGNORED))
 
 
 def comparable(text: str | None) -> str:
@@ -34,6 +37,12 @@ def comparable(text: str | None) -> str:
     return (text or "").lower().encode("utf-8", "replace").translate(None, IGNORED).decode("latin-1")
 
 
+def spaced(text: str | None) -> str:
+    """The words that comparable() joins, with a space around each."""
+    words = (text or "").lower().encode("utf-8", "replace").translate(SPACED).split()
+    return b" ".join([b"", *words, b""]).decode("latin-1")
+
+
 def fewest_edits(item: str, text: str) -> int:
     """Smallest edit distance between ``item`` and any part of ``text``.
 
@@ -60,28 +69,34 @@ def fewest_edits(item: str, text: str) -> int:
     return best
 
 
+def _automaton(words: dict[str, list]) -> ahocorasick.Automaton:
+    automaton = ahocorasick.Automaton()
+    for word, value in words.items():
+        automaton.add_word(word, value)
+    if words:
+        automaton.make_automaton()
+    return automaton
+
+
 def item_finder(items: list[tuple[int, str | None]], edit_rate: float) -> Callable[[str | None], dict[int, int]]:
     """A function from a text to the items in it, each with its number of edits."""
-    texts, pieces = {}, defaultdict(list)
+    texts, pieces, short = {}, defaultdict(list), defaultdict(list)
     for number, (_, text) in enumerate(items):
         item = comparable(text)
         if len(item) < MIN_LENGTH:
+            if len(words := spaced(text)) > 2 and " " in words[1:-1]:
+                short[words].append(number)
             continue
         texts[number] = item
         cuts = np.linspace(0, len(item), int(len(item) * edit_rate) + 2).astype(int)
         for start, end in zip(cuts[:-1], cuts[1:], strict=True):
             pieces[item[start:end]].append((number, int(end)))
-    automaton = ahocorasick.Automaton()
-    for piece, places in pieces.items():
-        automaton.add_word(piece, places)
-    if pieces:
-        automaton.make_automaton()
+    automaton, whole = _automaton(pieces), _automaton(short)
 
     def find(text: str | None) -> dict[int, int]:
-        if not pieces:
-            return {}
-        text, starts, found = comparable(text), defaultdict(set), {}
-        for end, places in automaton.iter(text):
+        found = {items[k][0]: 0 for _, numbers in (whole.iter(spaced(text)) if short else ()) for k in numbers}
+        text, starts = comparable(text), defaultdict(set)
+        for end, places in automaton.iter(text) if pieces else ():
             for number, offset in places:
                 starts[number].add(end + 1 - offset)
         for number, at in starts.items():
@@ -116,7 +131,7 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str | None]]]:
 def find_leaks(docs: DataFrame, items: DataFrame, edit_rate: float = EDIT_RATE) -> DataFrame:
     """``(doc_id, item_id, edits)`` for each row of ``docs`` (doc_id, text) and each of
     ``items`` (item_id, text) that the text holds with at most ``edit_rate`` edits per
-    character. NULL and empty texts hold nothing; items under MIN_LENGTH are left out.
+    character. NULL and empty texts hold nothing, and items of less than two words are in none.
     Rows that repeat are judged each. Other columns are ignored."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     found = None

@@ -1,7 +1,7 @@
 """Licence notices in documents, by similarity to known wordings.
 
-Passages are the lines and paragraphs of a text, without case and punctuation. Their
-similarity to a template is the Dice coefficient of word bigrams. A passage that is much
+Passages are the lines, sentences and paragraphs of a text, without case and punctuation.
+Their similarity to a template is the Dice coefficient of their distinct word bigrams. A passage that is much
 shorter or longer than a template can't reach the threshold and is never compared.
 """
 
@@ -118,9 +118,13 @@ TEMPLATES = [
 ]
 
 
+SENTENCE_END = "\x01"
+
+
 def _plain(text):
-    """Lower-cased words with one space between them; line breaks stay."""
-    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
+    """Lower-cased words with one space between them; line breaks and sentence ends stay."""
+    marked = F.regexp_replace(F.lower(text), r"[.!?;:](?=\s)", SENTENCE_END)
+    return F.regexp_replace(marked, r"[^\p{L}\p{N}\n\x01]+", " ")
 
 
 def _bigrams(words):
@@ -131,7 +135,7 @@ def _bigrams(words):
 
 
 def _words(passage):
-    return F.split(F.trim(F.regexp_replace(passage, r"\s+", " ")), " ")
+    return F.split(F.trim(F.regexp_replace(passage, r"[\s\x01]+", " ")), " ")
 
 
 def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
@@ -148,19 +152,28 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     known = known.select("template", "license", "wanted", F.explode("bigrams").alias("bigram"))
 
     # 2 * common / (a + b) >= threshold bounds the ratio of a and b on both sides
-    ratio = (2 - threshold) / threshold
+    ratio = (2 - threshold) / threshold + 1e-9
     plain = _plain(F.col("text").cast("string"))
-    passages = F.array_union(F.split(plain, "\n"), F.split(plain, r"\n *\n"))
-    found = docs.select("doc_id", F.posexplode(passages).alias("place", "passage"))
-    found = found.withColumn("words", _words(F.col("passage"))).withColumn("size", F.size("words") - 1)
-    found = found.where((F.col("size") >= (low or 1) / ratio) & (F.col("size") <= (high or 0) * ratio))
-    found = found.select("doc_id", "place", "passage", "size", F.explode(_bigrams(F.col("words"))).alias("bigram"))
+    blank_line = r"\n *\n"
+    passages = F.array_union(F.array_union(F.split(plain, "\n"), F.split(plain, blank_line)), F.split(plain, f"\x01|{blank_line}"))
+    # rows that repeat a doc_id are compared each
+    found = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), passages.alias("passages"))
+    found = found.select("doc_id", "row", F.posexplode("passages").alias("place", "passage"))
+    found = found.withColumn("words", _words(F.col("passage"))).withColumn("length", F.size("words") - 1)
+    found = found.where((F.col("length") >= (low or 1) / ratio) & (F.col("length") <= (high or 0) * ratio))
+    found = found.select("doc_id", "row", "place", F.array_join("words", " ").alias("passage"), _bigrams(F.col("words")).alias("bigrams"))
+    found = found.select("doc_id", "row", "place", "passage", F.size("bigrams").alias("size"), F.explode("bigrams").alias("bigram"))
     near = (F.col("size") >= F.col("wanted") / ratio) & (F.col("size") <= F.col("wanted") * ratio)
     common = found.join(F.broadcast(known), "bigram").where(near)
-    common = common.groupBy("doc_id", "place", "template", "license", "size", "wanted", "passage").agg(F.count("*").alias("n"))
-    similarity = F.least(2 * F.col("n") / (F.col("size") + F.col("wanted")), F.lit(1.0))
+    common = common.groupBy("doc_id", "row", "place", "template", "license", "size", "wanted", "passage").agg(F.count("*").alias("n"))
+    similarity = 2 * F.col("n") / (F.col("size") + F.col("wanted"))
     alike = common.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
     # wordings of several licences are alike: a passage counts for the nearest one only
-    nearest = alike.groupBy("doc_id", "place").agg(F.max(F.struct("similarity", "license", "passage")).alias("near"))
-    best = nearest.groupBy("doc_id", "near.license").agg(F.max(F.struct("near.similarity", "near.passage")).alias("best"))
-    return best.select("doc_id", "license", "best.similarity", F.trim("best.passage").alias("passage"))
+    nearest = alike.groupBy("doc_id", "row", "place").agg(F.max(F.struct("similarity", "license", "passage")).alias("near"))
+    # a sentence of a longer notice is no notice of its own
+    padded = lambda passage: F.concat(F.lit(" "), passage, F.lit(" "))
+    inside = lambda a, b: (a["passage"] != b["passage"]) & F.contains(padded(b["passage"]), padded(a["passage"]))
+    notices = nearest.groupBy("doc_id").agg(F.collect_set("near").alias("all"))
+    notices = notices.select("doc_id", F.inline(F.filter("all", lambda a: ~F.exists("all", lambda b: inside(a, b)))))
+    best = notices.groupBy("doc_id", "license").agg(F.max(F.struct("similarity", "passage")).alias("best"))
+    return best.select("doc_id", "license", "best.similarity", "best.passage")

@@ -23,14 +23,19 @@ MASK = "[secret]"
 # whose findings are seldom live.
 KEY_WORDS = ["token", "secret", "password", "passwd", "pwd", "api_key", "apikey", "api key", "access_key", "auth", "credential", "bearer", "private"]
 OTHER_WORDS = ["commit", "sha", "md5", "hash", "checksum", "digest", "uuid", "guid", "revision", "etag", "card", "phone", "order", "isbn", "build", "version", "example", "sample"]
+# What may follow a key word in a name: "auth_key" and "authKey", but not "author".
+NAME = "(?i:" + "|".join(KEY_WORDS) + ")s?(?:[A-Z0-9_-][A-Za-z0-9_-]{0,12})?(?![a-z])"
 # A value in quotes goes to the closing one, others to the next white space.
 VALUE = (
-    r"""(?<=[:=]>?\s{0,3}["'`]?)(?<=(?i:""" + "|".join(KEY_WORDS) + r""")[A-Za-z0-9_-]{0,12}["'`]?\s{0,3}[:=]{1,2}>?\s{0,3}["'`]?)"""
+    r"""(?<=[:=]>?\s{0,3}["'`]?)(?<=""" + NAME + r"""["'`]?\s{0,3}[:=]{1,2}>?\s{0,3}["'`]?)"""
     r"""(?:(?<=")[^"\n]+(?=")|(?<=')[^'\n]+(?=')|(?<=`)[^`\n]+(?=`)|[^\s"'`=:>][^\s"'`]*(?<![,;.)]))"""
 )
 # "=" is padding at the end; what stands before "=" and a value is a name.
 KEY = r"""(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_="'-]))?+(?!=\S)"""
-CANDIDATE = f"{VALUE}|{KEY}"
+# The password in an address, as in "scheme://user:password@host".
+IN_ADDRESS = r"[A-Za-z]://[^\s/:@]{0,64}:"
+ADDRESS = rf"(?<={IN_ADDRESS})[^\s/@\"'`]++(?=@[A-Za-z0-9\[])"
+CANDIDATE = f"{ADDRESS}|{VALUE}|{KEY}"
 SAFE_PATHS = ["test", "example", "sample", "fixture", "mock", "docs", "vendor"]
 DICTIONARY = [
     "account", "admin", "ample", "application", "change", "class", "client", "code", "config", "content", "count", "data",
@@ -39,7 +44,7 @@ DICTIONARY = [
     "request", "response", "secret", "section", "service", "static", "string", "style", "system", "table", "test",
     "text", "time", "title", "token", "update", "user", "value", "version", "view", "width", "your",
 ]
-FEATURES = ["length", "changes", "digits", "upper", "letters_only_runs", "variety", "dictionary", "hex", "key_words", "other_words", "assigned", "safe_path", "symbols", "reference"]
+FEATURES = ["length", "changes", "digits", "upper", "letters_only_runs", "variety", "dictionary", "hex", "key_words", "other_words", "assigned", "safe_path", "symbols", "reference", "in_address"]
 
 
 def _any(text: Column, words: list[str]) -> Column:
@@ -61,10 +66,11 @@ def finding_features(findings: DataFrame) -> DataFrame:
         "variety": F.size(F.array_distinct(F.split(c, ""))) / F.least(size, F.lit(40.0)),
         "dictionary": (size - F.length(F.regexp_replace(lower, "|".join(DICTIONARY), ""))) / size,
         "hex": c.rlike("^[0-9a-f]+$|^[0-9A-F]+$").cast("double"),
-        "key_words": _any(before, KEY_WORDS),
+        "key_words": F.coalesce("before", F.lit("")).rlike(NAME).cast("double"),
         "other_words": _any(around, OTHER_WORDS),
         "assigned": before.rlike("[=:]\\s*[\"'`]?$").cast("double"),
         "symbols": share("[^A-Za-z0-9]"),
+        "in_address": before.rlike(IN_ADDRESS + "$").cast("double"),
         "reference": c.rlike(r"^[$<{%]|[(\[]|\s|^[A-Za-z_]+(\.[A-Za-z_]+)+$").cast("double"),
         "safe_path": _any(F.lower(F.coalesce("path", F.lit(""))), SAFE_PATHS),
     }
@@ -92,6 +98,9 @@ def labelled_findings(spark: SparkSession, rows: int = 10_000) -> DataFrame:
     symbol, digits = pick("symbol", ["!", "&", "#", "$", "@", "-", ""]), F.pmod("id", F.lit(97)).cast("string")
     plain = F.concat(word("a"), pick("join", ["", "_", " ", "-", "."]), pick("rest", ["", *DICTIONARY[:12]]))
     reference = F.concat(pick("open", ["${", "<", "get_", "os.environ[", "{{"]), word("a"), pick("close", ["}", ">", "()", "]", "(self)"]))
+    variable = F.concat(pick("sigil", ["${", "$", "%{"]), F.upper(F.concat(word("a"), F.lit("_"), word("b"))), pick("end", ["}", ""]))
+    address = F.concat(prose, pick("scheme", ["postgres", "https", "mysql", "redis", "amqp"]), F.lit("://"), word("user"), F.lit(":"))
+    # a prime number of cases, so that each meets all remainders of the ids used above
     cases = [  # candidate, before, label
         (F.substring(token, F.lit(1), size), key, 1),
         (F.substring(token, F.lit(1), size), key, 1),
@@ -110,6 +119,12 @@ def labelled_findings(spark: SparkSession, rows: int = 10_000) -> DataFrame:
         (reference, given, 0),
         (F.translate(F.substring(code("prose"), F.lit(1), F.pmod("id", F.lit(9)).cast("int") + 2), "0123456789", "ghilmnorst"), given, 0),
         (F.concat(*map(word, "abcd")), given, 1),
+        (F.concat(F.substring(mixed, F.lit(1), F.pmod("id", F.lit(9)).cast("int") + 6), symbol), address, 1),
+        (F.concat(F.initcap(word("a")), digits, symbol, word("b")), address, 1),
+        (pick("usual", ["pass", "password", "secret", "pw", "xxx", "your-password"]), address, 0),
+        (reference, address, 0),
+        (variable, address, 0),
+        (variable, given, 0),
     ]
     chosen = [F.struct(a.alias("candidate"), b.alias("before"), F.lit(float(y)).alias("label")) for a, b, y in cases]
     rows = spark.range(0, rows, 1, 1).select("id", F.element_at(F.array(*chosen), (F.col("id") % len(cases) + 1).cast("int")).alias("f"))
