@@ -34,7 +34,7 @@ VALUE = (
 KEY = r"""(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_="'-]))?+(?!=\S)"""
 # The password in an address, as in "scheme://user:password@host".
 IN_ADDRESS = r"[A-Za-z]://[^\s/:@]{0,64}:"
-ADDRESS = rf"(?<={IN_ADDRESS})[^\s/@\"'`]++(?=@[A-Za-z0-9\[])"
+ADDRESS = rf"(?<=:)(?<={IN_ADDRESS})[^\s/@\"'`]++(?=@[A-Za-z0-9\[])"
 CANDIDATE = f"{ADDRESS}|{VALUE}|{KEY}"
 SAFE_PATHS = ["test", "example", "sample", "fixture", "mock", "docs", "vendor"]
 DICTIONARY = [
