@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cartlens.llm.text import MIX, hash_words, mixed, offsets, split_words
 
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 12 << 20
 # Each part of the keys has those of about so many bytes of text.
 PART_BYTES = 4 << 20
 
@@ -76,10 +76,10 @@ def _own(text: np.ndarray, at: np.ndarray) -> np.ndarray:
     return np.bincount(codes)[codes] if len(codes) else codes
 
 
-def _ask(key: tuple, rows: pa.Table, parts: int) -> pa.Table:
-    """One row for each part of the keys in which this slice has some."""
-    _, texts, wanted = _read(rows)
-    sequence, text, _ = _sequence(texts)
+def _requests(sequence: np.ndarray, text: np.ndarray, wanted: np.ndarray, parts: int) -> tuple[np.ndarray, ...]:
+    """The slice's keys and where its words and pairs stand among them; how often it has each
+    key in target documents and in all; the part of each key; and the order in which the
+    slice asks for them. Equal counts stand together there, which takes far less room."""
     keys, words, pairs = _keys(sequence)
     inside = text[1:] == text[:-1]
     counts = []
@@ -88,9 +88,18 @@ def _ask(key: tuple, rows: pa.Table, parts: int) -> pa.Table:
         total[words[0]] += weight[sequence != START].sum()
         counts.append(total.astype(np.int64))
     part = (((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int32)
+    return keys, words, pairs, *counts, part, np.lexsort((keys, *counts, part))
+
+
+def _ask(key: tuple, rows: pa.Table, parts: int) -> pa.Table:
+    """One row for each part of the keys in which this slice has some."""
+    _, texts, wanted = _read(rows)
+    sequence, text, _ = _sequence(texts)
+    keys, _, _, target, every, part, order = _requests(sequence, text, wanted, parts)
+    part = part[order]
     first = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
     ends = pa.array(np.append(first, len(keys)).astype(np.int32))
-    lists = [pa.ListArray.from_arrays(ends, pa.array(v)) for v in (keys.view(np.int64), *counts)]
+    lists = [pa.ListArray.from_arrays(ends, pa.array(v[order])) for v in (keys.view(np.int64), target, every)]
     slices = pa.array(np.full(len(first), key[0].as_py()))
     return pa.table([pa.array(part[first]), slices, *lists], ["part", "slice", "keys", "target", "every"])
 
@@ -106,13 +115,15 @@ def _answer(asked: pa.Table) -> pa.Table:
     return pa.table([asked.column("part"), asked.column("slice"), *lists], ["part", "slice", "target", "every"])
 
 
-def _score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+def _score(rows: pa.Table, answers: pa.Table, parts: int) -> pa.Table:
     """Losses of each document in a slice under both models, without its own words."""
     ids, texts, wanted = _read(rows)
     sequence, text, n_words = _sequence(texts)
-    _, words, pairs = _keys(sequence)
+    _, words, pairs, *_, order = _requests(sequence, text, wanted, parts)
     answers = answers.sort_by("part")
-    target, every = (answers.column(c).combine_chunks().flatten().to_numpy().astype(float) for c in ("target", "every"))
+    target, every = np.empty(len(order)), np.empty(len(order))
+    for total, name in ((target, "target"), (every, "every")):
+        total[order] = answers.column(name).combine_chunks().flatten().to_numpy()
 
     inside = text[1:] == text[:-1]
     text_of, here = text[1:][inside], wanted[text[1:][inside]]
@@ -160,4 +171,4 @@ def score_domain(docs: DataFrame, target: DataFrame) -> DataFrame:
 
     asked = rows.applyInArrow(lambda key, rows: _ask(key, rows, parts), ASKED)
     answers = asked.groupBy("part").applyInArrow(_answer, ANSWERS)
-    return rows.cogroup(answers.groupBy("slice")).applyInArrow(_score, SCORES)
+    return rows.cogroup(answers.groupBy("slice")).applyInArrow(lambda rows, answers: _score(rows, answers, parts), SCORES)
