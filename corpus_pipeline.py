@@ -20,20 +20,31 @@ from cartlens.llm.queries import RANKS
 from cartlens.llm.secrets import labelled_findings, mask_secrets, train_forest
 from cartlens.llm.staging import staged
 
+BATCH_BYTES = 8 << 20
+
+
+def _small_batches(spark: SparkSession) -> None:
+    """Texts go to Python tasks a few megabytes at a time: long ones would otherwise fill
+    buffers of 64 MB on both sides. The setting stays, as stages are computed later."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model doesn't reject."""
+    _small_batches(spark)
     return good_documents(docs, train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: five-word shingles, similarity 0.8."""
+    _small_batches(spark)
     copies = near_duplicates(docs, size=5, percent=80).where("NOT kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
+    _small_batches(spark)
     return without_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
@@ -45,6 +56,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, ids, text)``: byte-level BPE ids, and the text that they decode to."""
+    _small_batches(spark)
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
     return bpe_decode(bpe_encode(docs, ranks), ranks).select("doc_id", "ids", F.col("decoded").cast("string").alias("text"))
 
