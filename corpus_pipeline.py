@@ -20,7 +20,7 @@ from cartlens.llm.queries import RANKS
 from cartlens.llm.secrets import labelled_findings, mask_secrets, train_forest
 from cartlens.llm.staging import staged
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 
 def _small_batches(spark: SparkSession) -> None:
