@@ -159,9 +159,12 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     # rows that repeat a doc_id are compared each
     found = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), passages.alias("passages"))
     found = found.select("doc_id", "row", F.posexplode("passages").alias("place", "passage"))
-    found = found.withColumn("words", _words(F.col("passage"))).withColumn("length", F.size("words") - 1)
+    # inline() keeps its results, which Spark would otherwise compute anew for each use
+    found = found.select("doc_id", "row", "place", F.inline(F.array(F.struct(_words(F.col("passage")).alias("words")))))
+    found = found.withColumn("length", F.size("words") - 1)
     found = found.where((F.col("length") >= (low or 1) / ratio) & (F.col("length") <= (high or 0) * ratio))
-    found = found.select("doc_id", "row", "place", F.array_join("words", " ").alias("passage"), _bigrams(F.col("words")).alias("bigrams"))
+    kept = F.struct(F.array_join("words", " ").alias("passage"), _bigrams(F.col("words")).alias("bigrams"))
+    found = found.select("doc_id", "row", "place", F.inline(F.array(kept)))
     found = found.select("doc_id", "row", "place", "passage", F.size("bigrams").alias("size"), F.explode("bigrams").alias("bigram"))
     near = (F.col("size") >= F.col("wanted") / ratio) & (F.col("size") <= F.col("wanted") * ratio)
     common = found.join(F.broadcast(known), "bigram").where(near)
