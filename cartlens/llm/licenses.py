@@ -2,11 +2,14 @@
 
 Passages are the lines, sentences and paragraphs of a text, without case and punctuation.
 Their similarity to a template is the Dice coefficient of their distinct word bigrams. A passage that is much
-shorter or longer than a template can't reach the threshold and is never compared.
+shorter or longer than a template can't reach the threshold and is never compared, and
+neither is a text without any of the words that every passage at the threshold needs.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -119,6 +122,11 @@ TEMPLATES = [
 
 
 SENTENCE_END = "\x01"
+# Words too frequent in any English text to tell a notice by.
+FREQUENT = set(
+    "0 1 2 3 4 a all an and any are as at be by for free from in is it may not of on or provided related that the this to "
+    "under use used whom with without work you".split()
+)
 
 
 def _plain(text):
@@ -138,6 +146,29 @@ def _words(passage):
     return F.split(F.trim(F.regexp_replace(passage, r"[\s\x01]+", " ")), " ")
 
 
+def _marks(templates: list[list[str]], threshold: float) -> list[str]:
+    """Words of which every passage that reaches ``threshold`` for a template (its distinct
+    bigrams) holds one. Such a passage lacks a bounded share of the bigrams, so words that
+    occur in more of them than that can't all be missing. Frequent words come last."""
+    lacking = (2 - 2 * threshold) / (2 - threshold)
+    pairs = [[set(bigram.split(" ")) for bigram in bigrams] for bigrams in templates]
+    needs = [min(len(bigrams), int(len(bigrams) * lacking + 1e-9) + 1) for bigrams in pairs]
+    marks: set[str] = set()
+    for avoided in (FREQUENT, set()):
+        while True:
+            gains: Counter[str] = Counter()
+            for bigrams, need in zip(pairs, needs):
+                left = [words for words in bigrams if not words & marks]
+                still = need - (len(bigrams) - len(left))
+                if still > 0:
+                    found = Counter(word for words in left for word in words - avoided)
+                    gains.update({word: min(n, still) for word, n in found.items()})
+            if not gains:
+                break
+            marks.add(max(gains, key=lambda word: (gains[word], word)))
+    return sorted(marks)
+
+
 def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
     """``(doc_id, license, similarity, passage)``: for each doc_id of ``docs`` (doc_id,
     text; other columns are ignored) and licence with a passage at ``threshold`` or more,
@@ -148,7 +179,9 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     known = spark.range(1).select(F.explode(rows).alias("t")).select("t.*")
     known = known.withColumn("bigrams", _bigrams(_words(_plain(F.col("text"))))).withColumn("wanted", F.size("bigrams"))
     known = known.where("wanted > 0")
-    low, high = known.agg(F.min("wanted"), F.max("wanted")).first()
+    sets = [row.bigrams for row in known.select("bigrams").collect()]
+    low, high = min(map(len, sets), default=1), max(map(len, sets), default=0)
+    marked = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(_marks(sets, threshold))})(?![\p{{L}}\p{{N}}])"
     known = known.select("template", "license", "wanted", F.explode("bigrams").alias("bigram"))
 
     # 2 * common / (a + b) >= threshold bounds the ratio of a and b on both sides
@@ -157,12 +190,12 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     blank_line = r"\n *\n"
     passages = F.array_union(F.array_union(F.split(plain, "\n"), F.split(plain, blank_line)), F.split(plain, f"\x01|{blank_line}"))
     # rows that repeat a doc_id are compared each
-    found = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), passages.alias("passages"))
+    found = docs.where(F.lower(F.col("text").cast("string")).rlike(marked)).select("doc_id", F.monotonically_increasing_id().alias("row"), passages.alias("passages"))
     found = found.select("doc_id", "row", F.posexplode("passages").alias("place", "passage"))
     # inline() keeps its results, which Spark would otherwise compute anew for each use
     found = found.select("doc_id", "row", "place", F.inline(F.array(F.struct(_words(F.col("passage")).alias("words")))))
     found = found.withColumn("length", F.size("words") - 1)
-    found = found.where((F.col("length") >= (low or 1) / ratio) & (F.col("length") <= (high or 0) * ratio))
+    found = found.where((F.col("length") >= low / ratio) & (F.col("length") <= high * ratio))
     kept = F.struct(F.array_join("words", " ").alias("passage"), _bigrams(F.col("words")).alias("bigrams"))
     found = found.select("doc_id", "row", "place", F.inline(F.array(kept)))
     found = found.select("doc_id", "row", "place", "passage", F.size("bigrams").alias("size"), F.explode("bigrams").alias("bigram"))
