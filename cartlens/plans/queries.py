@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.operators import approx, audits, baskets, charts, conform, journeys, prepare, profiles, shoppers, unusual
+from cartlens.operators import approx, audits, baskets, charts, conform, journeys, planning, prepare, profiles, shoppers, unusual
 from cartlens.operators import reports as R
 from cartlens.sources.tables import read_behavior_log
 
@@ -216,6 +216,18 @@ def unusual_hours(spark, data_dir, threshold: float = 4.0):
     return unusual.unusual_hours(_clean(spark, data_dir), threshold)
 
 
+def explain_gmv_change(spark, data_dir, end_date=None):
+    return planning.explain_gmv_change(_clean(spark, data_dir), end_date)
+
+
+def score_shoppers_rfm(spark, data_dir):
+    return planning.score_shoppers_rfm(_clean(spark, data_dir))
+
+
+def forecast_category_demand(spark, data_dir, horizon_days: int = 7):
+    return planning.forecast_category_demand(_clean(spark, data_dir), horizon_days)
+
+
 def recommend_items(spark, data_dir, top_n: int = 10):
     from cartlens.operators.recommend import recommend_items as recommend
 
@@ -297,6 +309,13 @@ def arrival_completeness(spark, data_dir):
     return arrivals(*_landed(spark, data_dir))
 
 
+def close_daily_sales(spark, data_dir, path: str | None = None, wait_days: int = 2):
+    from cartlens.plans.ledger import close_daily_sales as close
+    from cartlens.runtime import work_dir
+
+    return close(spark, *_landed(spark, data_dir), path or work_dir(spark, "close_daily_sales"), wait_days)
+
+
 def ingest_landed_csv(spark, data_dir, root: str | None = None):
     """Ingest every delivered file into a fresh table under the shared folder."""
     from cartlens.plans.ingest import ingest_landed_csv as ingest

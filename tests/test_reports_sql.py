@@ -7,6 +7,7 @@ from cartlens.operators import shoppers as V
 from cartlens.operators.baskets import ITEMS_BOUGHT_TOGETHER_SQL
 from cartlens.operators.conform import CONFORM_LOG_SQL
 from cartlens.operators.journeys import PRICE_SEEN_SQL, TIME_TO_PURCHASE_SQL
+from cartlens.operators.planning import EXPLAIN_GMV_CHANGE_SQL, SCORE_SHOPPERS_RFM_SQL
 from cartlens.operators.unusual import UNUSUAL_HOURS_SQL
 from cartlens.plans import queries as Q
 from tests.sqlcheck import assert_same, duck_rows
@@ -59,6 +60,8 @@ CASES = [
     ("time_to_purchase", TIME_TO_PURCHASE_SQL, False),
     ("price_seen_before_purchase", PRICE_SEEN_SQL, False),
     ("unusual_hours", UNUSUAL_HOURS_SQL, False),
+    ("explain_gmv_change", EXPLAIN_GMV_CHANGE_SQL, False),
+    ("score_shoppers_rfm", SCORE_SHOPPERS_RFM_SQL, False),
 ]
 
 
