@@ -55,10 +55,12 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, ids, text)``: byte-level BPE ids, and the text that they decode to."""
+    """``(doc_id, ids, text)``: byte-level BPE ids, and the text that they decode to. The ids
+    are stored in between, so that an executor never holds Python workers for both steps."""
     _small_batches(spark)
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
-    return bpe_decode(bpe_encode(docs, ranks), ranks).select("doc_id", "ids", F.col("decoded").cast("string").alias("text"))
+    encoded = staged(bpe_encode(docs, ranks), "token_ids")
+    return bpe_decode(encoded, ranks).select("doc_id", "ids", F.col("decoded").cast("string").alias("text"))
 
 
 STAGES = [
