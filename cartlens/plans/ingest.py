@@ -114,7 +114,7 @@ def ingest_landed_csv(
 def read_accepted(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     if not _exists(spark, paths.table):
         return spark.createDataFrame([], _accepted_schema())
-    return spark.read.parquet(paths.table).select(*ACCEPTED_COLUMNS)
+    return spark.read.schema(_accepted_schema()).parquet(paths.table).select(*ACCEPTED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, paths: IngestPaths) -> DataFrame:

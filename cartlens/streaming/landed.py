@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartlens.functions import measures as M
 from cartlens.plans.ingest import (
     IngestPaths,
+    _accepted_schema,
     _exists,
     apply_deliveries,
     pending_deliveries,
@@ -38,7 +39,8 @@ def _ingest_batch(spark: SparkSession, log_lines: DataFrame, batch: DataFrame, p
 
 def _batch_rows(spark: SparkSession, paths: IngestPaths, key: int) -> DataFrame:
     """Accepted rows written by batch ``key`` (partition pruning on ingest_batch)."""
-    return spark.read.parquet(paths.table).where(F.col("ingest_batch") == F.lit(key))
+    stored = spark.read.schema(f"{_accepted_schema()}, ingest_batch long").parquet(paths.table)
+    return stored.where(F.col("ingest_batch") == F.lit(key))
 
 
 def _start(stream: DataFrame, apply, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
@@ -178,6 +180,43 @@ def incremental_daily_refresh(spark, deliveries, log_lines, root) -> DataFrame:
     return daily_table(spark, root)
 
 
+# Watermarks of deliveries ---------------------------------------------------
+
+def delivery_watermarks(rows: DataFrame, marks_path: str, key: int) -> DataFrame:
+    """Per delivery in ``rows`` (accepted records with their batch_id): its greatest
+    event_ts (max_ts), the watermark in force for it, NULL for the very first one, and
+    the watermark that it leaves behind (reached).
+
+    The watermark trails the greatest event_ts of all earlier deliveries by
+    ``WATERMARK_DELAY``; those of earlier batches are read from ``marks_path``.
+    """
+    spark = rows.sparkSession
+    prior = None
+    if _exists(spark, marks_path):
+        stored = spark.read.schema("batch_id long, max_ts timestamp, ingest_batch long").parquet(marks_path)
+        earlier_batches = stored.where(F.col("ingest_batch") != F.lit(key))
+        prior = earlier_batches.agg(F.max("max_ts")).first()[0]
+    # Deliveries of one micro-batch are few (bounded by the trigger), so a
+    # single ordered window over them is small.
+    so_far = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    mark = lambda w: F.greatest(F.max("max_ts").over(w), F.lit(prior).cast("timestamp")) - F.expr(WATERMARK_DELAY)
+    per_delivery = rows.groupBy("batch_id").agg(F.max("event_ts").alias("max_ts"))
+    return per_delivery.select("batch_id", "max_ts", mark(earlier).alias("watermark"), mark(so_far).alias("reached"))
+
+
+def save_delivery_times(marks: DataFrame, marks_path: str, key: int) -> None:
+    """Store the greatest event_ts of each delivery, for the watermarks of later batches."""
+    (
+        marks.select("batch_id", "max_ts", F.lit(key).cast("long").alias("ingest_batch"))
+        .coalesce(1)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("ingest_batch")
+        .parquet(marks_path)
+    )
+
+
 # Watermarked hourly windows ------------------------------------------------
 
 _WINDOW_SUMS = ["pv", "orders", "amount", "amount_n", "large", "kept", "dropped"]
@@ -210,30 +249,12 @@ def start_watermarked_windows(
         rows = _batch_rows(spark, paths, key).join(
             pending.select("file_name", "batch_id"), "file_name"
         )
-        per_delivery = rows.groupBy("batch_id").agg(F.max("event_ts").alias("max_ts"))
-        prior = None
-        if _exists(spark, marks_path):
-            prior = (
-                spark.read.parquet(marks_path)
-                .where(F.col("ingest_batch") != F.lit(key))
-                .agg(F.max("max_ts"))
-                .first()[0]
-            )
-        # Deliveries of one micro-batch are few (bounded by the trigger), so a
-        # single ordered window over them is small.
-        earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-        marks = per_delivery.select(
-            "batch_id",
-            (
-                F.greatest(F.max("max_ts").over(earlier), F.lit(prior).cast("timestamp"))
-                - F.expr(WATERMARK_DELAY)
-            ).alias("watermark"),
-        )
+        marks = delivery_watermarks(rows, marks_path, key)
         start = F.date_trunc("hour", F.col("event_ts"))
         late = F.col("watermark").isNotNull() & (
             start + F.expr("INTERVAL 1 HOUR") <= F.col("watermark")
         )
-        judged = rows.join(F.broadcast(marks), "batch_id", "left").select(
+        judged = rows.join(F.broadcast(marks), "batch_id").select(
             start.alias("window_start"),
             F.when(~late, M.is_pv()).otherwise(False).cast("long").alias("pv"),
             F.when(~late, M.is_buy()).otherwise(False).cast("long").alias("orders"),
@@ -250,14 +271,7 @@ def start_watermarked_windows(
             merged.groupBy("window_start").agg(*[F.sum(c).alias(c) for c in _WINDOW_SUMS]).coalesce(1),
             epoch,
         )
-        (
-            per_delivery.withColumn("ingest_batch", F.lit(key).cast("long"))
-            .coalesce(1)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ingest_batch")
-            .parquet(marks_path)
-        )
+        save_delivery_times(marks, marks_path, key)
 
     return _start(deliveries, apply, f"{root}/checkpoint", "watermarked_windows", available_now)
 
