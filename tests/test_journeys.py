@@ -3,8 +3,10 @@ logs built by each test."""
 
 import datetime as dt
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from cartlens.operators import journeys, recommend
@@ -129,6 +131,25 @@ def test_sequences_match_brute_force(spark):
     assert journeys.frequent_purchase_sequences(log.limit(0)).count() == 0
 
 
+def test_best_items_are_found_in_bounded_memory():
+    rng = np.random.default_rng(1)
+    factors = rng.gamma(1, 1, (60_000, 8)).astype(np.float32)
+    factors = factors[np.argsort(-np.linalg.norm(factors, axis=1))]
+    ids = rng.permutation(len(factors)).astype(np.int32)
+    users = rng.normal(0.5, 1, (256, 8)).astype(np.float32)
+    rows, owned = np.repeat(np.arange(256), 200), rng.integers(0, len(ids), 256 * 200).astype(np.int32)
+    tracemalloc.start()
+    row, item, score = recommend._top(ids, factors, users, rows, owned, 10)
+    used = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert used < 60e6  # the table of all products alone has 61 MB
+    wants = users @ factors.T
+    wants[rows, np.argsort(ids)[owned]] = -np.inf
+    assert (row == np.repeat(np.arange(256), 10)).all()
+    assert np.allclose(score.reshape(256, 10), -np.sort(-wants, axis=1)[:, :10], rtol=1e-4)
+    assert np.allclose(wants[row, np.argsort(ids)[item]], score, rtol=1e-4)
+
+
 def test_recommendations_follow_taste(spark):
     # made-up tastes: even shoppers look at even items, odd ones at odd items
     rng = random.Random(7)
