@@ -9,7 +9,7 @@ the threshold: a document's score is its chance against a document just there.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,11 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.llm.staging import staged
 from cartlens.llm.text import flat_bytes, offsets, split_words, text_slices
 
-# The model is fitted on at most so many labelled documents and preference pairs.
-SAMPLE_DOCUMENTS = 20_000
-SAMPLE_PAIRS = 200_000
+# Documents are compared on so many equal steps of worth; one between two steps counts
+# partly on each. They reach eight standard deviations to both sides; the few beyond count at the ends.
+STEPS = 1024
 RIDGE = 1e-3
 
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -69,6 +70,9 @@ def measures(texts: pa.Array) -> np.ndarray:
     return np.column_stack([*columns, *(np.sqrt(c) for c in columns), np.log1p(counts) / 10])
 
 
+WIDTH = measures(pa.array([""])).shape[1]
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Centre and scale of the measures, their weights, and the threshold worth."""
@@ -83,22 +87,86 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(worth - self.threshold, -30, 30)))
 
 
-def fit_preferences(rows: np.ndarray, good: np.ndarray) -> QualityModel:
-    """The model for measured documents and whether each is good. With labels of one
-    kind only there is nothing to prefer, and every score is 0.5."""
-    centre, scale = (rows.mean(0), rows.std(0) + 1e-3) if len(rows) else (np.zeros(1), np.ones(1))
-    x = np.clip((rows - centre) / scale, -8, 8)
-    weights = np.zeros(x.shape[1])
-    if not good.any() or good.all():
+def _total(rows: DataFrame, part: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``part(x, good)`` over all batches of ``rows`` (x, good). Each task adds up
+    its own; only these sums, whose size doesn't depend on the number of rows, are collected."""
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                x = batch.column("x").flatten().to_numpy().reshape(batch.num_rows, -1)
+                new = part(x, batch.column("good").to_numpy())
+                total = new if total is None else total + new
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total.ravel().tobytes()])], ["total"])
+
+    shape = part(np.zeros((0, WIDTH)), np.zeros(0, np.int32)).shape
+    return sum((np.frombuffer(r.total).reshape(shape) for r in rows.mapInArrow(added, "total binary").toLocalIterator()), np.zeros(shape))
+
+
+def fit_preferences(rows: DataFrame) -> QualityModel:
+    """The model for measured documents: ``rows`` (x, good 0 or 1). With labels of one kind
+    only there is nothing to prefer, and every score is 0.5.
+
+    All pairs of a good and a bad document count. Their number is never a matter of work:
+    the chance of a preference depends on the difference in worth alone, so it is worked out
+    once for each two steps of worth, and weighted with the documents on them.
+    """
+    n, bad, first = _total(rows, lambda x, good: np.vstack((np.full(WIDTH, len(x)), np.full(WIDTH, (good == 0).sum()), x.sum(0))))
+    centre, scale, weights = np.zeros(WIDTH), np.ones(WIDTH), np.zeros(WIDTH)
+    documents, share_bad = n[0], bad[0] / max(n[0], 1)
+    if share_bad in (0, 1):
         return QualityModel(centre, scale, weights, 0.0)
-    rng = np.random.default_rng(9)
-    pairs = x[rng.choice(np.flatnonzero(good), SAMPLE_PAIRS)] - x[rng.choice(np.flatnonzero(~good), SAMPLE_PAIRS)]
+    centre = first / documents
+    products = _total(rows, lambda x, good: (x - centre).T @ (x - centre)) / documents
+    scale = np.sqrt(np.diag(products)) + 1e-3
+    products = products / np.outer(scale, scale)
+
+    def on_steps(x: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Clipped measures, the step below each worth, and how far on to the next one it is."""
+        x = np.clip((x - centre) / scale, -8, 8)
+        at = (np.clip(x @ weights / reach, -1, 1) + 1) / 2 * (STEPS - 1)
+        step = np.minimum(at.astype(int), STEPS - 2)
+        return x, step, at - step
+
     for _ in range(25):  # Newton's method on the logistic loss of the differences
-        chance = 1 / (1 + np.exp(-np.clip(pairs @ weights, -30, 30)))
-        slope = pairs.T @ (1 - chance) / len(pairs) - RIDGE * weights
-        bend = (pairs * (chance * (1 - chance))[:, None]).T @ pairs / len(pairs)
-        weights = weights + np.linalg.solve(bend + RIDGE * np.eye(len(weights)), slope)
-    return QualityModel(centre, scale, weights, float(np.quantile(x @ weights, 1 - good.mean())))
+        reach = 8 * np.sqrt(max(weights @ products @ weights, 1e-9))
+        worth = np.linspace(-reach, reach, STEPS)
+
+        def sums(x: np.ndarray, good: np.ndarray, weights=weights) -> np.ndarray:
+            x, step, on = on_steps(x, weights)
+            out, rows = np.zeros((2, STEPS, WIDTH + 1)), np.column_stack((np.ones(len(x)), x))
+            np.add.at(out, (good, step), rows * (1 - on)[:, None])
+            np.add.at(out, (good, step + 1), rows * on[:, None])
+            return out
+
+        (n_bad, x_bad), (n_good, x_good) = ((side[:, 0], side[:, 1:]) for side in _total(rows, sums))
+        chance = 1 / (1 + np.exp(-np.clip(worth[:, None] - worth, -30, 30)))  # of the good one (rows)
+        doubt, pairs = chance * (1 - chance), n_good.sum() * n_bad.sum()
+        slope = (((1 - chance) @ n_bad) @ x_good - (n_good @ (1 - chance)) @ x_bad) / pairs - RIDGE * weights
+        weight = np.stack((n_good @ doubt, doubt @ n_bad))
+
+        def spread(x: np.ndarray, good: np.ndarray, weights=weights, weight=weight) -> np.ndarray:
+            x, step, on = on_steps(x, weights)
+            return (x * (weight[good, step] * (1 - on) + weight[good, step + 1] * on)[:, None]).T @ x
+
+        across = x_good.T @ doubt @ x_bad
+        bend = (_total(rows, spread) - across - across.T) / pairs
+        change = np.linalg.solve(bend + RIDGE * np.eye(WIDTH), slope)
+        weights = weights + change
+        if np.abs(change).max() < 5e-3 * max(np.abs(weights).max(), 0.1):
+            break
+
+    def valued(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = batch.column("x").flatten().to_numpy().reshape(batch.num_rows, -1)
+            yield pa.RecordBatch.from_arrays([pa.array(np.clip((x - centre) / scale, -8, 8) @ weights)], ["worth"])
+
+    # halfway between the best document below the quantile and the next one
+    at = [float(share_bad), float(min(share_bad + 1 / documents, 1))]
+    ends = rows.mapInArrow(valued, "worth double").agg(F.percentile_approx("worth", at, 1_000_000)).first()[0]
+    return QualityModel(centre, scale, weights, float(np.mean(ends)))
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -107,26 +175,20 @@ def held_out(doc_id: str = "doc_id"):
 
 
 def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit on ``docs`` (doc_id, text) and ``labels`` (doc_id, quality 0 or 1), leaving
-    out held-out documents and rows without an id or label. Of more than
-    SAMPLE_DOCUMENTS labels, those with the smallest hashed ids are taken."""
+    """Fit on all ``docs`` (doc_id, text) with ``labels`` (doc_id, quality 0 or 1), leaving
+    out held-out documents and rows without an id or label."""
     known = labels.where(F.col("quality").isin(0, 1) & ~held_out())
     known = known.select(F.col("doc_id").cast("long").alias("doc_id"), "quality").distinct()
-    known = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(SAMPLE_DOCUMENTS)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows = docs.join(F.broadcast(known), "doc_id")
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             values = pa.array(list(measures(batch.column("text"))), pa.list_(pa.float64()))
-            columns = [batch.column("doc_id"), values, batch.column("quality").cast(pa.int32())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "x", "good"])
-
-    found = rows.mapInArrow(measured, "doc_id long, x array<double>, good int").toPandas()
-    found = found.sort_values(["doc_id", "good"], ignore_index=True)
-    width = measures(pa.array([""])).shape[1]
-    x = np.array(found["x"].tolist(), float).reshape(-1, width)
-    return fit_preferences(x, found["good"].to_numpy() == 1)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), values], ["doc_id", "x"])
+
+    # measures are much shorter than texts, so only they are joined
+    rows = docs.mapInArrow(measured, "doc_id long, x array<double>").join(known, "doc_id")
+    return fit_preferences(staged(rows.select("x", F.col("quality").cast("int").alias("good")), "quality_measures"))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
