@@ -83,9 +83,17 @@ def landed_ingest(spark, deliveries, log_lines, root) -> DataFrame:
 
 _DAILY_SUMS = ["events", "pv", "orders", "amount", "amount_n", "large", "users"]
 _DAILY_SCHEMA = (
-    "event_date date, events long, pv long, orders long, amount decimal(38,9), "
-    "amount_n long, large double, users long"
+    "event_date date, batch_id long, events long, pv long, orders long, amount decimal(38,9), "
+    "amount_n long, large double, users long, ingest_batch long"
 )
+_PAIRS_SCHEMA = "user_id string, batch_id long, event_date date, ingest_batch long"
+
+
+def _latest_totals(upserts: DataFrame) -> DataFrame:
+    """The last row of each date: every delivery that touches a date adds records to it,
+    so that is the row with the most events."""
+    last = F.max_by(F.struct(*_DAILY_SUMS), "events").alias("last")
+    return upserts.groupBy("event_date").agg(last).select("event_date", "last.*")
 
 
 def start_daily_refresh(
@@ -93,26 +101,25 @@ def start_daily_refresh(
 ) -> StreamingQuery:
     """Keep the daily report current as deliveries land.
 
-    Each batch adds its own accepted rows to the running daily totals. Distinct
-    shoppers stay exact through a table of (event_date, user_id) pairs, each
-    stored once, by the batch that first saw it: a batch counts only its pairs
-    missing from that table, reading just the dates it touched. Totals are
-    versioned per micro-batch, derived from the previous version, so a replayed
-    batch rewrites the same version.
+    Each delivery upserts the totals of the dates that it touches: its own accepted rows
+    are added to the row before. A micro-batch works out the upserts of all its deliveries
+    at once and stores them under its key, so a replayed one rewrites its own. Distinct
+    shoppers stay exact through a table of (event_date, user_id) pairs, each stored once,
+    with the delivery that first had it: a micro-batch counts only its pairs missing from
+    that table, reading just the dates it touched.
     """
     paths = IngestPaths(f"{root}/ingest")
-    pairs_path = f"{root}/pairs"
-    totals_path = f"{root}/daily_totals"
-    versions = S.VersionLog(totals_path)
+    pairs_path, totals_path = f"{root}/pairs", f"{root}/daily_totals"
 
     def apply(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         applied = _ingest_batch(spark, log_lines, batch, paths)
         if applied is None or not _exists(spark, paths.table):
             return
-        key, _ = applied
-        rows = _batch_rows(spark, paths, key)
-        per_user = rows.groupBy("event_date", "user_id").agg(
+        key, pending = applied
+        tag = F.lit(key).cast("long").alias("ingest_batch")
+        rows = _batch_rows(spark, paths, key).join(pending.select("file_name", "batch_id"), "file_name")
+        sums = rows.groupBy("event_date", "batch_id").agg(
             F.count(F.lit(1)).alias("events"),
             F.count_if(M.is_pv()).alias("pv"),
             F.count_if(M.is_buy()).alias("orders"),
@@ -121,51 +128,57 @@ def start_daily_refresh(
             F.sum(M.large_amount()).alias("large"),
         ).persist()
         try:
-            dates = [r[0] for r in per_user.select("event_date").distinct().collect()]
-            new_pairs = per_user.select("event_date", "user_id")
-            if dates and _exists(spark, pairs_path):
+            dates = [r[0] for r in sums.select("event_date").distinct().collect()]
+            new_pairs = rows.groupBy("event_date", "user_id").agg(F.min("batch_id").alias("batch_id"))
+            if _exists(spark, pairs_path):
                 seen = (
-                    spark.read.parquet(pairs_path)
+                    spark.read.schema(_PAIRS_SCHEMA).parquet(pairs_path)
                     .where(F.col("event_date").isin(dates) & (F.col("ingest_batch") != F.lit(key)))
                     .select("event_date", "user_id")
                 )
                 new_pairs = new_pairs.join(seen, ["event_date", "user_id"], "left_anti")
-            new_pairs = new_pairs.persist()
             (
-                new_pairs.withColumn("ingest_batch", F.lit(key).cast("long"))
+                new_pairs.select("event_date", "user_id", "batch_id", tag)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("event_date", "ingest_batch")
                 .parquet(pairs_path)
             )
-            delta = per_user.groupBy("event_date").agg(
-                *[F.sum(c).alias(c) for c in _DAILY_SUMS[:-1]]
-            ).join(
-                new_pairs.groupBy("event_date").agg(F.count(F.lit(1)).alias("users")),
-                "event_date",
-                "left",
-            ).select(
-                "event_date",
-                *_DAILY_SUMS[:-1],
-                F.coalesce("users", F.lit(0)).cast("long").alias("users"),
+            users = (
+                spark.read.schema(_PAIRS_SCHEMA).parquet(pairs_path)
+                .where(F.col("event_date").isin(dates) & (F.col("ingest_batch") == F.lit(key)))
+                .groupBy("event_date", "batch_id").agg(F.count(F.lit(1)).alias("users"))
             )
-            prev = S.latest_before(spark, totals_path, epoch)
-            merged = delta if prev is None else S.read_version(spark, totals_path, prev).unionByName(delta)
-            versions.write(
-                merged.groupBy("event_date").agg(*[F.sum(c).alias(c) for c in _DAILY_SUMS]).coalesce(1),
-                epoch,
+            totals = sums.join(users, ["event_date", "batch_id"], "left").fillna(0, "users")
+            if _exists(spark, totals_path):
+                stored = spark.read.schema(_DAILY_SCHEMA).parquet(totals_path)
+                before = _latest_totals(stored.where(F.col("event_date").isin(dates) & (F.col("ingest_batch") != F.lit(key))))
+                totals = totals.unionByName(before.withColumn("batch_id", F.lit(None).cast("long")))
+            so_far = Window.partitionBy("event_date").orderBy(F.asc_nulls_first("batch_id"))
+            (
+                totals.select("event_date", "batch_id", *[F.sum(c).over(so_far).alias(c) for c in _DAILY_SUMS], tag)
+                .where(F.col("batch_id").isNotNull())
+                .coalesce(1)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("ingest_batch")
+                .parquet(totals_path)
             )
-            new_pairs.unpersist()
         finally:
-            per_user.unpersist()
+            sums.unpersist()
 
     return _start(deliveries, apply, f"{root}/checkpoint", "daily_refresh", available_now)
 
 
-def daily_table(spark: SparkSession, root: str) -> DataFrame:
-    """The daily report as of the latest applied batch."""
-    t = S.read_latest(spark, f"{root}/daily_totals", _DAILY_SCHEMA)
-    return t.select(
+def daily_table(spark: SparkSession, root: str, after: int | None = None) -> DataFrame:
+    """The daily report as of the latest applied delivery, or as it was after delivery ``after``."""
+    if _exists(spark, f"{root}/daily_totals"):
+        upserts = spark.read.schema(_DAILY_SCHEMA).parquet(f"{root}/daily_totals")
+    else:
+        upserts = spark.createDataFrame([], _DAILY_SCHEMA)
+    if after is not None:
+        upserts = upserts.where(F.col("batch_id") <= after)
+    return _latest_totals(upserts).select(
         "event_date",
         "events",
         "pv",

@@ -8,7 +8,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from cartlens.streaming.cart_alerts import cart_alerts
-from cartlens.streaming.item_history import item_category_history
+from cartlens.streaming.item_history import history_after, item_category_history
+from cartlens.streaming.landed import daily_table, incremental_daily_refresh
 from cartlens.streaming.viewed_purchases import viewed_purchases
 from tests.test_streaming import H, write_deliveries
 
@@ -86,10 +87,10 @@ def test_cart_alerts(spark, lines, tmp_path, wait):
     assert len(got) == len(want) > 5 and set(got) == want
 
 
-def test_category_history(spark, lines, tmp_path):
+def category_periods_by_hand(upto=None):
     days = defaultdict(Counter)
-    for _, records in accepted():
-        for ts, _, i, c, _ in records:
+    for batch_id, records in accepted():
+        for ts, _, i, c, _ in records if upto is None or batch_id <= upto else []:
             days[i, ts.date()][c] += 1
     want = []
     for item in sorted({i for i, _ in days}):
@@ -101,8 +102,32 @@ def test_category_history(spark, lines, tmp_path):
                 periods.append((category, day))
         ends = [start - DAY for _, start in periods[1:]] + [None]
         want += [(item, c, start, end) for (c, start), end in zip(periods, ends)]
+    return want
+
+
+def test_category_history(spark, lines, tmp_path):
+    want = category_periods_by_hand()
     got = run_with_restarts(spark, item_category_history, lines, tmp_path)
     assert sorted(got, key=lambda r: (r[0], r[2])) == want and len(want) > 8
+    # each delivery's own corrections are kept, though a micro-batch holds three deliveries
+    for batch_id, _ in accepted():
+        after = history_after(spark, str(tmp_path / "state"), batch_id).collect()
+        assert sorted(map(tuple, after), key=lambda r: (r[0], r[2])) == category_periods_by_hand(batch_id)
+
+
+def test_daily_table_after_each_delivery(spark, lines, tmp_path):
+    got = run_with_restarts(spark, incremental_daily_refresh, lines, tmp_path)
+    days = defaultdict(list)
+    for batch_id, records in accepted():
+        for ts, u, _, _, b in records:
+            days[ts.date()].append((u, b))
+        want = []
+        for day, found in sorted(days.items()):
+            orders = sum(b == "buy" for _, b in found)
+            want.append((day, len(found), sum(b == "pv" for _, b in found), len({u for u, _ in found}), orders, 5.0 * orders))
+        after = daily_table(spark, str(tmp_path / "state"), after=batch_id)
+        assert [tuple(r) for r in after.collect()] == want
+    assert got == want
 
 
 def test_viewed_purchases(spark, lines, tmp_path):
