@@ -55,28 +55,29 @@ def start_cart_alerts(
         # first that may prevent its alert.
         following = Window.partitionBy("user_id", "item_id").orderBy("event_ts", F.col("behavior") == BUY)
         reached = F.sort_array(F.collect_list(F.struct("batch_id", "reached"))).alias("marks")
+        passed = F.filter("marks", lambda m: m["reached"] >= F.col("due"))
         judged = (
             events.distinct()
             .withColumn("next_ts", F.lead("event_ts").over(following))
             .withColumn("due", due)
             .join(F.broadcast(marks.agg(reached)))  # one row
-            .withColumn("passed", F.filter("marks", lambda m: m["reached"] >= F.col("due")))
+            .select(*event, "next_ts", "due", F.get(passed, F.lit(0))["batch_id"].alias("passed_by"))
             .persist()
         )
         try:
             left_alone = F.col("next_ts").isNull() | (F.col("next_ts") >= F.col("due"))
             (
-                judged.where((F.col("behavior") == CART) & left_alone & (F.size("passed") > 0))
+                judged.where((F.col("behavior") == CART) & left_alone & F.col("passed_by").isNotNull())
                 .select(
                     "user_id", "item_id", F.col("event_ts").alias("cart_ts"),
-                    F.col("passed")[0]["batch_id"].alias("alert_batch_id"), F.lit(key).cast("long").alias("ingest_batch"),
+                    F.col("passed_by").alias("alert_batch_id"), F.lit(key).cast("long").alias("ingest_batch"),
                 )
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("ingest_batch")
                 .parquet(alerts_path)
             )
-            states.write(judged.where(F.size("passed") == 0).select(event), epoch)
+            states.write(judged.where(F.col("passed_by").isNull()).select(event), epoch)
         finally:
             judged.unpersist()
         L.save_delivery_times(marks, marks_path, key)
