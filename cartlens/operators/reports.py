@@ -12,6 +12,8 @@ a report yields the same rows under any partitioning.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -214,47 +216,51 @@ _GRAIN_KEYS = ["event_date", "category", "province", "event_hour"]
 _GRAINS = ["daily", "category", "province", "hourly"]
 
 
+# Rows that one task takes when a report first works through each shopper's rows.
+SHOPPER_ROWS = 250_000
+
+
+def by_shopper(rows: DataFrame) -> DataFrame:
+    """``rows`` with each shopper's rows in one partition, over as many partitions as their
+    number needs, so that a task's memory doesn't grow with the log."""
+    return rows.repartition(max(1, math.ceil(rows.count() / SHOPPER_ROWS)), "user_id")
+
+
 def reports_grouping_sets(clean: DataFrame) -> DataFrame:
     """Overall, daily, category, province and hourly measures in one result.
 
-    One scan feeds a GROUPING SETS aggregate; uv stays exact per group because
-    the distinct count is evaluated per grouping set, never summed. The overall
-    row is guaranteed even for empty input.
+    Rows are dealt out by shopper and added up per group and shopper first, which needs no
+    further shuffle. Each group then has one row per shopper, so uv is exact per group and
+    never summed across groups. The overall row is there even for empty input.
     """
-    sets = [[]] + [[k] for k in _GRAIN_KEYS]
-    agg = clean.groupingSets(sets, *_GRAIN_KEYS).agg(
-        F.grouping_id().alias("_gid"),
+    needed = clean.select("user_id", *_GRAIN_KEYS, "behavior", "quantity", "price")
+    types = dict(needed.dtypes)
+    groups = [
+        F.struct(F.lit(name).alias("grain"), *[
+            (F.col(k) if k == key else F.lit(None).cast(types[k])).alias(k) for k in _GRAIN_KEYS
+        ])
+        for name, key in [("overall", None), *zip(_GRAINS, _GRAIN_KEYS)]
+    ]
+    rows = by_shopper(needed).select("user_id", "behavior", "quantity", "price", F.explode(F.array(*groups)).alias("of"))
+    keys = ["grain", *_GRAIN_KEYS]
+    per_shopper = rows.groupBy("user_id", *[F.col(f"of.{k}").alias(k) for k in keys]).agg(
         M.events().alias("events"),
         M.pv().alias("pv"),
-        M.uv().alias("uv"),
         M.orders().alias("orders"),
         M.sales_volume().alias("sales_volume"),
-        M.gmv().alias("gmv"),
+        M.gmv_exact().alias("amount"),
+        F.sum(M.large_amount()).alias("large"),
     )
-    # grouping_id sets a bit (most significant first) for each key left out.
-    n = len(_GRAIN_KEYS)
-    grain = F.when(F.col("_gid") == (1 << n) - 1, F.lit("overall"))
-    for i, name in enumerate(_GRAINS):
-        grain = grain.when(F.col("_gid") == ((1 << n) - 1) ^ (1 << (n - 1 - i)), F.lit(name))
-    cols = ["event_date", "category", "province", "event_hour",
-            "events", "pv", "uv", "orders", "sales_volume", "gmv"]
-    grouped = agg.select(grain.alias("grain"), *cols)
-    # GROUPING SETS yields no () row on empty input. Add a zero overall row and
-    # fold it into the real one: every group then has one or two rows, so the
-    # fold is a small aggregate over result rows and never rescans the log.
-    spark = clean.sparkSession
-    zero = spark.createDataFrame(
-        [("overall", None, None, None, None, 0, 0, 0, 0, None, None)],
-        "grain string, event_date date, category string, province string, event_hour int, "
-        "events bigint, pv bigint, uv bigint, orders bigint, sales_volume bigint, gmv double",
+    zero = clean.sparkSession.range(1).select(
+        F.lit("overall").alias("grain"), *[F.lit(0).cast("long").alias(c) for c in ("events", "pv", "orders")]
     )
-    keys = ["grain", *_GRAIN_KEYS]
-    measures = ["events", "pv", "uv", "orders", "sales_volume", "gmv"]
-    return (
-        grouped.unionByName(zero)
-        .groupBy(*keys)
-        .agg(*[F.sum(m).alias(m) for m in measures])
-        .select(*keys, *measures)
+    return per_shopper.unionByName(zero, allowMissingColumns=True).groupBy(*keys).agg(
+        F.sum("events").alias("events"),
+        F.sum("pv").alias("pv"),
+        F.count("user_id").alias("uv"),
+        F.sum("orders").alias("orders"),
+        F.sum("sales_volume").alias("sales_volume"),
+        M.to_money(F.sum("amount"), F.sum("large")).alias("gmv"),
     )
 
 
