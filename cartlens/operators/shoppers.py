@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cartlens.functions import measures as M
 from cartlens.functions.numbers import large_money, money
 from cartlens.operators.duckdb_sql import CLEAN_CTE
+from cartlens.operators.reports import by_shopper
 from cartlens.schema import BUY, CART, PV
 
 # Lower bounds of the price bands.
@@ -184,7 +185,8 @@ GROUP BY cohort, day, n ORDER BY cohort, day
 
 def sessionize_log(clean: DataFrame, gap_minutes: float = 30) -> DataFrame:
     """One row per visit: a shopper's events with no gap of more than ``gap_minutes``."""
-    seconds = clean.groupBy("user_id", "event_ts").agg(
+    rows = by_shopper(clean.select("user_id", "event_ts", "behavior", "price", "quantity"))
+    seconds = rows.groupBy("user_id", "event_ts").agg(
         M.events().alias("events"), M.pv().alias("pv"), M.orders().alias("orders"), M.gmv_exact().alias("amount"),
         F.sum(M.large_amount()).alias("large"),
     )

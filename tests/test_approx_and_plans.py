@@ -2,6 +2,7 @@
 beats chance on held-out shoppers, and the plans have the intended shape."""
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -127,3 +128,12 @@ def test_daily_province_estimates_hold_for_small_groups(clean):
 def test_lenient_times_need_one_pattern(spark, data_root):
     log = read_behavior_log(spark, os.path.join(data_root, "sf0.001"))
     assert plan(enrich_log(log)).count("RLIKE") <= 2
+
+
+def test_shoppers_rows_take_more_tasks_as_the_log_grows(spark, monkeypatch):
+    monkeypatch.setattr(R, "SHOPPER_ROWS", 100)
+    rows = spark.range(2000).selectExpr("concat('u', id % 400) AS user_id", "id")
+    dealt = R.by_shopper(rows).select("user_id", F.spark_partition_id().alias("part")).collect()
+    sizes = Counter(r.part for r in dealt)
+    assert len(dealt) == 2000 and len(sizes) > 15 and max(sizes.values()) < 250
+    assert len({(r.user_id, r.part) for r in dealt}) == 400
