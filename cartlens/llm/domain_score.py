@@ -14,6 +14,9 @@ rare, and travels once for each slice and not for each time it occurs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from operator import itemgetter
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -25,6 +28,8 @@ from cartlens.llm.text import MIX, hash_words, mixed, offsets, split_words
 SLICE_BYTES = 12 << 20
 # Each part of the keys has those of about so many bytes of text.
 PART_BYTES = 4 << 20
+# Words whose losses are worked out at once.
+BLOCK_WORDS = 1 << 17
 
 # Marks before and after each text, and the key under which all words are counted.
 START, END, ALL = (np.uint64(k) for k in (1, 2, 3))
@@ -67,6 +72,7 @@ def _keys(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     each pair (an item and the one before it) stand among them. The first key is for all words."""
     pairs = mixed(mixed(sequence[:-1]) * MIX + sequence[1:])
     keys, at = np.unique(np.concatenate(([ALL], sequence, pairs)), return_inverse=True)
+    at = at.astype(np.int32)
     return keys, at[: len(sequence) + 1], at[len(sequence) + 1 :]
 
 
@@ -115,28 +121,31 @@ def _answer(asked: pa.Table) -> pa.Table:
     return pa.table([asked.column("part"), asked.column("slice"), *lists], ["part", "slice", "target", "every"])
 
 
-def _score(rows: pa.Table, answers: pa.Table, parts: int) -> pa.Table:
-    """Losses of each document in a slice under both models, without its own words."""
-    ids, texts, wanted = _read(rows)
-    sequence, text, n_words = _sequence(texts)
-    _, words, pairs, *_, order = _requests(sequence, text, wanted, parts)
-    answers = answers.sort_by("part")
-    target, every = np.empty(len(order)), np.empty(len(order))
-    for total, name in ((target, "target"), (every, "every")):
-        total[order] = answers.column(name).combine_chunks().flatten().to_numpy()
+def _blocks(ends: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Texts in a row, from the first up to the last of a block, so that a block has about
+    BLOCK_WORDS words; a longer text comes alone."""
+    first = 0
+    while first < len(ends) - 1:
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + BLOCK_WORDS, side="right")) - 1)
+        yield first, last
+        first = last
+
 
+def _block_losses(text: np.ndarray, words: np.ndarray, pairs: np.ndarray, wanted: np.ndarray, all_words: int, target: np.ndarray, every: np.ndarray) -> list[np.ndarray]:
+    """Mean losses of each text under the target and the background model, without its own
+    words. ``words`` and ``pairs`` say where those of the texts stand among the counts, and
+    ``all_words`` where the count of all words stands."""
     inside = text[1:] == text[:-1]
-    text_of, here = text[1:][inside], wanted[text[1:][inside]]
-    own_word, own_pair = _own(text, words[1:]), _own(text[1:], pairs)
-    all_words = n_words[text_of] + 1.0
+    text_of = text[1:][inside]
+    here, lengths = wanted[text_of], np.bincount(text_of, minlength=len(wanted))
+    own_word, own_pair = _own(text, words), _own(text[1:], pairs)
 
     def counts(total: np.ndarray, own: float | np.ndarray) -> list[np.ndarray]:
-        word, before, pair = words[2:][inside], words[1:-1][inside], pairs[inside]
         return [
-            total[words[0]] - own * all_words,
-            total[word] - own * own_word[1:][inside],
-            total[before] - own * own_word[:-1][inside],
-            total[pair] - own * own_pair[inside],
+            total[all_words] - own * lengths[text_of].astype(float),
+            total[words[1:][inside]] - own * own_word[1:][inside],
+            total[words[:-1][inside]] - own * own_word[:-1][inside],
+            total[pairs[inside]] - own * own_pair[inside],
         ]
 
     (size_t, word_t, before_t, pair_t), (size_e, word_e, before_e, pair_e) = counts(target, here), counts(every, 1.0)
@@ -151,7 +160,28 @@ def _score(rows: pa.Table, answers: pa.Table, parts: int) -> pa.Table:
     background = loss(size_e, word_e, before_e * scale, pair_e * scale)
     # without any other target document there is nothing to be close to
     closeness = np.where(size_t > 0, loss(size_t, word_t, before_t, pair_t), background)
-    means = [np.bincount(text_of, v, len(n_words)) / (n_words + 1) for v in (closeness, background)]
+    return [np.bincount(text_of, v, len(wanted)) / np.maximum(lengths, 1) for v in (closeness, background)]
+
+
+def _score(rows: pa.Table, answers: pa.Table, parts: int) -> pa.Table:
+    """Losses of each document in a slice under both models, without its own words, worked
+    out for a block of texts at a time."""
+    ids, texts, wanted = _read(rows)
+    sequence, text, n_words = _sequence(texts)
+    words, pairs, order = itemgetter(1, 2, -1)(_requests(sequence, text, wanted, parts))
+    del texts, sequence
+    answers = answers.sort_by("part")
+    target, every = np.empty(len(order)), np.empty(len(order))
+    for total, name in ((target, "target"), (every, "every")):
+        total[order] = answers.column(name).combine_chunks().flatten().to_numpy()
+    del answers, order
+
+    ends = offsets(np.where(n_words > 0, n_words + 2, 0))
+    means = np.zeros((2, len(n_words)))
+    for first, last in _blocks(ends):
+        a, b = ends[first], ends[last]
+        if a < b:
+            means[:, first:last] = _block_losses(text[a:b] - first, words[a + 1 : b + 1], pairs[a : b - 1], wanted[first:last], words[0], target, every)
     return pa.table([ids, pa.array(n_words.astype(np.int64)), *map(pa.array, means), pa.array(means[1] - means[0])], ["doc_id", "n_words", "target_loss", "background_loss", "score"])
 
 
