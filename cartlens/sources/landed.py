@@ -26,7 +26,7 @@ _BOM = "﻿"
 
 def strip_line(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 # One CSV field after a comma: a quoted field (quotes doubled inside) that
@@ -149,7 +149,10 @@ def delivered_records(log_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     n, first, last = files.agg(F.count("*"), F.min("file_name"), F.max("file_name")).first()
     small = n <= MAX_BROADCAST_FILES
     lines = log_lines.where(F.col("file_name").between(F.lit(first), F.lit(last))).join(F.broadcast(files) if small else files, "file_name")
+    # The lines of a few deliveries lie close together in the table, often in one or two
+    # splits; dealt out evenly, all tasks share the parsing.
+    dealt = lines.repartition("file_name", "line_no")
     # A delivered file without a header line keeps its records, with no field bound.
-    recs = _records(lines.select("batch_id", "file_name", "line_no", strip_line(F.col("line")).alias("text")))
+    recs = _records(dealt.select("batch_id", "file_name", "line_no", strip_line(F.col("line")).alias("text")))
     bound = bind_by_header(recs, headers(lines), allow_nan=False, broadcast_heads=small)
     return bound.select("batch_id", "file_name", "line_no", F.col("text").alias("line"), *LOG_COLUMNS)

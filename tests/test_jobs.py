@@ -81,3 +81,17 @@ def test_a_batch_reads_only_its_range_of_files(spark, data_root):
     assert "GreaterThanOrEqual(file_name" in records._jdf.queryExecution().executedPlan().toString()
     assert records.select("file_name").distinct().count() <= 3
     assert delivered_records(read_log_lines(spark, data_dir), batch.limit(0)).isEmpty()
+
+
+def test_lines_of_few_deliveries_are_parsed_by_several_tasks(spark):
+    made_up = [("a.csv", n, "event_time,user_id\r" if n == 1 else f"2024-03-01 10:00:00,u{n}\r") for n in range(1, 101)]
+    lines = spark.createDataFrame(made_up, "file_name string, line_no bigint, line string").coalesce(1)
+    files = spark.createDataFrame([("a.csv", 1)], "file_name string, batch_id bigint")
+    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalescing, "false")  # it would put so few lines together again
+    try:
+        rows = delivered_records(lines, files).select("user_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset(coalescing)
+    assert sorted(r.user_id for r in rows) == sorted(f"u{n}" for n in range(2, 101))
+    assert len({r.task for r in rows}) > 1
