@@ -40,11 +40,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+_PROGRESS_SCHEMA = "file_name string, batch_id long, ingest_batch long"
+
+
 def applied_files(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    """(file_name, ingest_batch) of every file applied so far."""
+    """(file_name, batch_id, ingest_batch) of every file applied so far."""
     if not _exists(spark, paths.progress):
-        return spark.createDataFrame([], "file_name string, ingest_batch long")
-    return spark.read.parquet(paths.progress).select("file_name", "ingest_batch")
+        return spark.createDataFrame([], _PROGRESS_SCHEMA)
+    return spark.read.schema(_PROGRESS_SCHEMA).parquet(paths.progress)
 
 
 def pending_deliveries(spark: SparkSession, deliveries: DataFrame, paths: IngestPaths, key: int | None = None) -> DataFrame:
@@ -63,6 +66,7 @@ def apply_deliveries(
     key: int,
 ) -> None:
     """Parse, validate and write the records of ``pending`` files as batch ``key``."""
+    pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
     records = delivered_records(log_lines, pending)
     records.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -87,6 +91,7 @@ def apply_deliveries(
         )
     finally:
         records.unpersist()
+        pending.unpersist()
 
 
 def ingest_landed_csv(

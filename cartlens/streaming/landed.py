@@ -18,6 +18,7 @@ from cartlens.plans.ingest import (
     IngestPaths,
     _accepted_schema,
     _exists,
+    applied_files,
     apply_deliveries,
     pending_deliveries,
     read_accepted,
@@ -28,13 +29,15 @@ WATERMARK_DELAY = "INTERVAL 24 HOURS"
 
 
 def _ingest_batch(spark: SparkSession, log_lines: DataFrame, batch: DataFrame, paths: IngestPaths):
-    """Apply a micro-batch of deliveries; returns (key, pending files) or None."""
+    """Apply a micro-batch of deliveries; returns (key, its newly applied files) or None."""
     key = batch.agg(F.min("batch_id")).first()[0]
     if key is None:
         return None
     pending = pending_deliveries(spark, batch, paths, key=key)
     apply_deliveries(spark, log_lines, pending, paths, key)
-    return key, pending
+    # read back from the progress log, which spares working them out anew
+    applied = applied_files(spark, paths).where(F.col("ingest_batch") == F.lit(key))
+    return key, applied.select("file_name", "batch_id")
 
 
 def _batch_rows(spark: SparkSession, paths: IngestPaths, key: int) -> DataFrame:
